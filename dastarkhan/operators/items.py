@@ -14,14 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Element fields a view can ask for, and where each comes from.
+# Element fields a view can ask for, and the joined column each comes from.
 _FIELDS = {
-    "line_id": F.col("l.id").alias("line_id"),
-    "dish_id": F.col("l.dish_id").alias("dish_id"),
-    "name": F.col("d.name").alias("name"),
-    "quantity": F.col("l.quantity").alias("quantity"),
-    "price": F.col("l.price_at_order").alias("price"),
-    "image_url": F.col("d.image_url").alias("image_url"),
+    "line_id": "l.id",
+    "dish_id": "l.dish_id",
+    "name": "d.name",
+    "quantity": "l.quantity",
+    "price": "l.price_at_order",
+    "image_url": "d.image_url",
 }
 
 
@@ -54,7 +54,7 @@ def items(
         lines = lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     joined = lines_with_dish(lines, dishes)
     elem_fields = ["line_id", *[f for f in fields if f != "line_id"]]
-    elem = F.struct(*[_FIELDS[f] for f in elem_fields])
+    elem = F.struct(*[F.col(_FIELDS[f]).alias(f) for f in elem_fields])
     grouped = joined.groupBy(F.col("l.order_id").alias("order_id")).agg(F.sort_array(F.collect_list(elem)).alias("_items"))
     shown = F.transform("_items", lambda e: F.struct(*[e[f].alias(f) for f in fields]))
     return grouped.select("order_id", shown.alias("items"))
