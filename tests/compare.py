@@ -46,13 +46,13 @@ def norm(v):
     return v
 
 
-def close(a, b) -> bool:
+def close(a, b, rel: float = 1e-9) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
     return a == b
 
 
@@ -60,11 +60,11 @@ def rows_of(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def assert_matches_sql(spark_df, root: str, sql: str):
+def assert_matches_sql(spark_df, root: str, sql: str, rel: float = 1e-9):
     con = duck(root)
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    expected = [tuple(norm(x) for x in r) for r in rel.fetchall()]
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    expected = [tuple(norm(x) for x in r) for r in cur.fetchall()]
     got_df = spark_df.select(*cols)
     got = rows_of(got_df)
     key = lambda r: tuple((x is None, str(x)) for x in r)
@@ -72,4 +72,4 @@ def assert_matches_sql(spark_df, root: str, sql: str):
     expected.sort(key=key)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     for g, e in zip(got, expected):
-        assert close(g, e), f"\n got {g}\nwant {e}"
+        assert close(g, e, rel), f"\n got {g}\nwant {e}"
