@@ -76,3 +76,7 @@ def test_read_order_events(spark, root):
         if isinstance(b, dict):
             assert r.order_id == (b.get("order_id") if brute.is_int(b.get("order_id")) else None)
             assert r.status == (b.get("status") if isinstance(b.get("status"), str) else None)
+
+
+def test_order_total_mismatches_matches_sql(spark, root):
+    assert_matches_sql(quality.order_total_mismatches(spark, root), root, quality.ORDER_TOTAL_MISMATCHES_SQL)
