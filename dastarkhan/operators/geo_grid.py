@@ -29,19 +29,25 @@ from pyspark.sql import functions as F
 
 from dastarkhan.functions.geo import EARTH_RADIUS_KM
 
-MAX_LEVEL = 13  # cells of about 0.044 degrees (4.9 km of latitude)
+MAX_LEVEL = 13  # finest radius-search level: cells of about 0.044 degrees (4.9 km of latitude)
+NEAREST_MAX_LEVEL = 20  # finest nearest-search level: cells of about 0.00034 degrees (38 m)
 
 
-def cell_size(level: int) -> float:
-    return 360.0 / (2**level)
+def _lvl(level) -> Column:
+    return level if isinstance(level, Column) else F.lit(level)
 
 
-def n_cols(level: int) -> int:
-    return 2**level
+def cell_size(level) -> Column:
+    """Cell edge in degrees at ``level`` (an int or an integer column)."""
+    return F.lit(360.0) / F.pow(F.lit(2.0), _lvl(level))
 
 
-def n_rows(level: int) -> int:
-    return max(1, 2 ** (level - 1))
+def n_cols(level) -> Column:
+    return F.pow(F.lit(2.0), _lvl(level)).cast("int")
+
+
+def n_rows(level) -> Column:
+    return F.greatest(F.lit(1), F.pow(F.lit(2.0), _lvl(level) - 1).cast("int"))
 
 
 def canonical(lat: Column, lng: Column) -> tuple[Column, Column]:
@@ -50,21 +56,21 @@ def canonical(lat: Column, lng: Column) -> tuple[Column, Column]:
     return F.degrees(F.asin(F.sin(p))), F.degrees(F.atan2(F.cos(p) * F.sin(l), F.cos(p) * F.cos(l)))
 
 
-def _row(lat: Column, level: int) -> Column:
+def _row(lat: Column, level) -> Column:
     r = F.floor((lat + 90.0) / cell_size(level)).cast("int")
-    return F.least(F.greatest(r, F.lit(0)), F.lit(n_rows(level) - 1))
+    return F.least(F.greatest(r, F.lit(0)), n_rows(level) - 1)
 
 
-def _col(lng: Column, level: int) -> Column:
-    return F.pmod(F.floor((lng + 180.0) / cell_size(level)).cast("int"), F.lit(n_cols(level)))
+def _col(lng: Column, level) -> Column:
+    return F.pmod(F.floor((lng + 180.0) / cell_size(level)).cast("int"), n_cols(level))
 
 
-def cell(lat: Column, lng: Column, level: int) -> tuple[Column, Column]:
+def cell(lat: Column, lng: Column, level) -> tuple[Column, Column]:
     clat, clng = canonical(lat, lng)
     return _row(clat, level), _col(clng, level)
 
 
-def cover(lat: Column, lng: Column, radius_km: Column, level: int) -> Column:
+def cover(lat: Column, lng: Column, radius_km: Column, level) -> Column:
     """``array<struct<row,col>>`` of the level's cells that intersect the cap of ``radius_km`` around the point."""
     clat, clng = canonical(lat, lng)
     d = cell_size(level)
@@ -77,9 +83,10 @@ def cover(lat: Column, lng: Column, radius_km: Column, level: int) -> Column:
     dlng = F.when(ratio >= 1.0, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) + 1e-9)
     c0 = F.floor((clng - dlng + 180.0) / d).cast("int")
     c1 = F.floor((clng + dlng + 180.0) / d).cast("int")
-    every = polar | (dlng >= 180.0) | (c1 - c0 + 1 >= n_cols(level))
-    cols = F.when(every, F.sequence(F.lit(0), F.lit(n_cols(level) - 1))).otherwise(
-        F.transform(F.sequence(c0, c1), lambda c: F.pmod(c, F.lit(n_cols(level))))
+    ncols = n_cols(level)
+    every = polar | (dlng >= 180.0) | (c1 - c0 + 1 >= ncols)
+    cols = F.when(every, F.sequence(F.lit(0), ncols - 1)).otherwise(
+        F.transform(F.sequence(c0, c1), lambda c: F.pmod(c, ncols))
     )
     grid = F.flatten(F.transform(rows, lambda r: F.transform(cols, lambda c: F.struct(r.alias("row"), c.alias("col")))))
     return F.array_distinct(grid)
@@ -101,7 +108,7 @@ def within(
     if level is None:
         level = max(0, min(MAX_LEVEL, int(math.floor(math.log2(360.0 / math.degrees(radius_km / EARTH_RADIUS_KM))))))
     cells = F.explode(cover(F.col("p_lat"), F.col("p_lng"), F.lit(radius_km), level)).alias("_cell")
-    p = points.select("*", cells).select("*", F.col("_cell.row").alias("_row"), F.col("_cell.col").alias("_col")).drop("_cell")
+    p = points.repartition(_parallelism(points), "point_id").select("*", cells).select("*", F.col("_cell.row").alias("_row"), F.col("_cell.col").alias("_col")).drop("_cell")
     r, c = cell(F.col("c_lat"), F.col("c_lng"), level)
     cand = candidates.filter(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()).withColumns({"_row": r, "_col": c})
     pairs = p.join(cand, [*keys, "_row", "_col"], "inner").drop("_row", "_col")
@@ -109,8 +116,12 @@ def within(
     return pairs.filter(F.col("distance_km") <= radius_km)
 
 
+def _parallelism(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _levels() -> list[int]:
-    return list(range(MAX_LEVEL, -1, -1))
+    return list(range(NEAREST_MAX_LEVEL, -1, -1))
 
 
 def nearest(
@@ -126,47 +137,47 @@ def nearest(
     ``points``: ``point_id, p_lat, p_lng`` and ``keys``; ``candidates``: ``c_lat, c_lng``,
     ``tiebreak`` and ``keys``.  Points with fewer than ``k`` candidates get all of them.
     """
+    # Expanding every row into many cells is CPU work; spread both sides over the cluster first.
     cand = candidates.filter(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull())
-    levels = _levels()
-    # Per-level candidate counts per cell: one partial aggregate over an exploded level column.
-    lvl = F.explode(F.array(*[F.struct(F.lit(L).alias("L"), *[x.alias(n) for x, n in zip(cell(F.col("c_lat"), F.col("c_lng"), L), ("row", "col"))]) for L in levels])).alias("_g")
-    counts = cand.select(*keys, lvl).groupBy(*keys, F.col("_g.L").alias("L"), F.col("_g.row").alias("row"), F.col("_g.col").alias("col")).agg(F.count("*").alias("n"))
-
-    def block(L: int) -> Column:
-        r, c = cell(F.col("p_lat"), F.col("p_lng"), L)
-        offs = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
-        return F.array(*[F.struct(F.lit(L).alias("L"), (r + dr).alias("row"), F.pmod(c + dc, F.lit(n_cols(L))).alias("col")) for dr, dc in offs])
-
-    blocks = points.select("point_id", *keys, F.explode(F.flatten(F.array(*[block(L) for L in levels]))).alias("_b")).select(
-        "point_id", *keys, F.col("_b.L").alias("L"), F.col("_b.row").alias("row"), F.col("_b.col").alias("col")
-    ).dropDuplicates(["point_id", "L", "row", "col"])
-    per_level = blocks.join(counts, [*keys, "L", "row", "col"], "inner").groupBy("point_id", "L").agg(F.sum("n").alias("n"))
+    clat, clng = canonical(F.col("c_lat"), F.col("c_lng"))
+    cand = cand.withColumns({"_clat": clat, "_clng": clng})
+    levels = F.array(*[F.lit(L) for L in _levels()])
+    # Every candidate in its cell at every level; per-cell counts are one partial aggregate.
+    located = cand.withColumn("L", F.explode(levels)).withColumns(
+        {"_row": _row(F.col("_clat"), F.col("L")), "_col": _col(F.col("_clng"), F.col("L"))}
+    ).drop("_clat", "_clng")
+    counts = located.groupBy(*keys, "L", "_row", "_col").agg(F.count("*").alias("n"))
+
+    # Each point's 3x3 block of cells at every level with at least three columns (no cell repeats),
+    # and how many candidates each block holds.
+    plat, plng = canonical(F.col("p_lat"), F.col("p_lng"))
+    block_levels = F.array(*[F.lit(L) for L in _levels() if L >= 2])
+    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
+    pl = points.select("point_id", *keys, plat.alias("_plat"), plng.alias("_plng")).withColumn("L", F.explode(block_levels))
+    pl = pl.withColumns({"_prow": _row(F.col("_plat"), F.col("L")), "_pcol": _col(F.col("_plng"), F.col("L"))})
+    pl = pl.withColumn("_o", F.explode(offsets)).select(
+        "point_id", *keys, "L", (F.col("_prow") + F.col("_o.dr")).alias("_row"),
+        F.pmod(F.col("_pcol") + F.col("_o.dc"), n_cols(F.col("L"))).alias("_col"),
+    )
+    per_level = pl.join(counts, [*keys, "L", "_row", "_col"], "inner").groupBy("point_id", "L").agg(F.sum("n").alias("n"))
     chosen = per_level.filter(F.col("n") >= k).groupBy("point_id").agg(F.max("L").alias("L"))
 
-    # Bound on the k-th distance: the farthest corner of the chosen 3x3 block.
-    p = points.join(chosen, "point_id", "left")
-    bound = F.lit(math.pi * EARTH_RADIUS_KM)
-    per_level_bound = F.lit(None).cast("double")
-    for L in levels:
-        d = cell_size(L)
-        if 3 * d >= 90.0:
-            b = bound
-        else:
-            r, c = cell(F.col("p_lat"), F.col("p_lng"), L)
-            lat0, lat1 = F.greatest((r - 1) * d - 90.0, F.lit(-90.0)), F.least((r + 2) * d - 90.0, F.lit(90.0))
-            lng0, lng1 = (c - 1) * d - 180.0, (c + 2) * d - 180.0
-            corners = [distance(F.col("p_lat"), F.col("p_lng"), a, o) for a in (lat0, lat1) for o in (lng0, lng1)]
-            b = F.greatest(*corners) * 1.000001 + 1e-9
-        per_level_bound = F.when(F.col("L") == L, b).otherwise(per_level_bound)
-    p = p.withColumn("_bound", F.coalesce(per_level_bound, bound)).withColumn("L", F.coalesce(F.col("L"), F.lit(0)))
-
-    # One join for all levels: candidates carry their cell at every level,
-    # points the cover of their bound at their chosen level.
-    cover_at = F.coalesce(*[F.when(F.col("L") == L, cover(F.col("p_lat"), F.col("p_lng"), F.col("_bound"), L)) for L in levels])
-    pts = p.select("point_id", "p_lat", "p_lng", "_bound", "L", *keys, F.explode(cover_at).alias("_cell")).select(
-        "point_id", "p_lat", "p_lng", "_bound", *keys, "L", F.col("_cell.row").alias("_row"), F.col("_cell.col").alias("_col")
-    )
-    located = cand.select("*", lvl).select("*", F.col("_g.L").alias("L"), F.col("_g.row").alias("_row"), F.col("_g.col").alias("_col")).drop("_g")
+    # Bound on the k-th distance: the farthest corner of the chosen 3x3 block (the whole sphere
+    # when no block holds k candidates).
+    p = points.join(chosen, "point_id", "left").withColumn("L", F.coalesce(F.col("L"), F.lit(0)))
+    d = cell_size(F.col("L"))
+    r, c = cell(F.col("p_lat"), F.col("p_lng"), F.col("L"))
+    lat0, lat1 = F.greatest((r - 1) * d - 90.0, F.lit(-90.0)), F.least((r + 2) * d - 90.0, F.lit(90.0))
+    lng0, lng1 = (c - 1) * d - 180.0, (c + 2) * d - 180.0
+    corners = [distance(F.col("p_lat"), F.col("p_lng"), a, o) for a in (lat0, lat1) for o in (lng0, lng1)]
+    whole = F.lit(math.pi * EARTH_RADIUS_KM)
+    bound = F.when(d * 3 >= 90.0, whole).otherwise(F.greatest(*corners) * 1.000001 + 1e-9)
+    p = p.withColumn("_bound", F.coalesce(bound, whole))
+
+    # One join for all levels: each point's cover at its chosen level against the candidates' cells.
+    pts = p.select("point_id", "p_lat", "p_lng", "_bound", "L", *keys,
+                   F.explode(cover(F.col("p_lat"), F.col("p_lng"), F.col("_bound"), F.col("L"))).alias("_cell"))
+    pts = pts.select("point_id", "p_lat", "p_lng", "_bound", *keys, "L", F.col("_cell.row").alias("_row"), F.col("_cell.col").alias("_col"))
     found = pts.join(located, [*keys, "L", "_row", "_col"], "inner").drop("_row", "_col", "L")
     found = found.withColumn("distance_km", distance(F.col("p_lat"), F.col("p_lng"), F.col("c_lat"), F.col("c_lng")))
     found = found.filter(F.col("distance_km") <= F.col("_bound")).drop("_bound")

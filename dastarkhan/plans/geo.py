@@ -86,28 +86,37 @@ def nearest_dishes(spark: SparkSession, source, limit: int = PAGE) -> DataFrame:
     """Per client dish search with a position: the matching available dishes whose cooks are nearest.
 
     Dishes of cooks without a position have no distance and come last, by dish id.
+    The search points and the (filter, dish) candidates are each hash-partitioned
+    once; every later use reads that same exchange.
     """
     t = tables(spark, source)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     points = search_points(t.api_requests, "/api/dishes")
     search = query_param("query", "search")
     category = query_param("query", "category")
     points = points.select(
         "point_id", "p_lat", "p_lng", F.when(search != "", search).alias("search"), category.alias("category")
-    ).withColumn("_f", _filter_key(F.col("search"), F.col("category")))
-    filters = points.select("_f", "search", "category").distinct()
+    ).withColumn("_f", _filter_key(F.col("search"), F.col("category"))).repartition(n, "point_id")
+    filters = points.select("_f", F.col("search").alias("_term"), F.lower("search").alias("_lterm"), "category").distinct()
     dishes = t.dishes.filter(F.col("is_available")).select(
-        F.col("id").alias("dish_id"), "cook_id", "name", "description", F.col("category").alias("_dish_category")
+        F.col("id").alias("dish_id"), "cook_id", F.lower("name").alias("_lname"), F.lower("description").alias("_ldesc"),
+        F.col("category").alias("_dish_category"),
     )
     cooks = t.app_users.select(F.col("id").alias("cook_id"), F.col("lat").cast("double").alias("c_lat"), F.col("lng").cast("double").alias("c_lng"))
-    dishes = dishes.join(cooks, "cook_id", "inner")
-    pattern = F.concat(F.lit("%"), F.col("search"), F.lit("%"))
+    dishes = dishes.join(cooks, "cook_id", "inner").repartition(n, "dish_id")
+    wild = F.col("_lterm").contains("%") | F.col("_lterm").contains("_")
+    pattern = F.concat(F.lit("%"), F.col("_lterm"), F.lit("%"))
+
+    def hit(text: str) -> Column:
+        return F.coalesce(F.when(wild, F.like(F.col(text), pattern)).otherwise(F.col(text).contains(F.col("_lterm"))), F.lit(False))
+
     matches = (F.col("category").isNull() | (F.col("_dish_category") == F.col("category"))) & (
-        F.col("search").isNull()
-        | F.coalesce(F.ilike(F.col("name"), pattern), F.lit(False))
-        | F.coalesce(F.ilike(F.col("description"), pattern), F.lit(False))
+        F.col("_term").isNull() | hit("_lname") | hit("_ldesc")
     )
     few = filters.count() <= MAX_BROADCAST_FILTERS
-    cand = dishes.join(F.broadcast(filters) if few else filters, matches, "inner").select("_f", "dish_id", "cook_id", "c_lat", "c_lng")
+    cand = dishes.join(F.broadcast(filters) if few else filters, matches, "inner").select(
+        "_f", "dish_id", "cook_id", "c_lat", "c_lng"
+    ).repartition(n, "dish_id")
 
     located = nearest(points.select("point_id", "p_lat", "p_lng", "_f"), cand, limit, cosine_law_km, "dish_id", keys=("_f",))
     located = located.select("point_id", "dish_id", "cook_id", "distance_km", "rank")
@@ -116,8 +125,11 @@ def nearest_dishes(spark: SparkSession, source, limit: int = PAGE) -> DataFrame:
     unplaced = page_per_key(
         cand.filter(F.col("c_lat").isNull() | F.col("c_lng").isNull()), ["_f"], [F.col("dish_id").asc()], limit, rank="_pos"
     )
-    placed = located.groupBy("point_id").agg(F.count("*").alias("_placed"))
-    short = points.select("point_id", "_f").join(placed, "point_id", "left").withColumn("_placed", F.coalesce("_placed", F.lit(0)))
+    # With no radius a point gets min(limit, positioned candidates of its filter) positioned rows.
+    positioned = cand.filter(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()).groupBy("_f").agg(
+        F.least(F.count("*"), F.lit(limit)).alias("_placed")
+    )
+    short = points.select("point_id", "_f").join(positioned, "_f", "left").withColumn("_placed", F.coalesce("_placed", F.lit(0)))
     short = short.filter(F.col("_placed") < limit)
     fill = short.join(unplaced, "_f", "inner").filter(F.col("_pos") <= F.lit(limit) - F.col("_placed")).select(
         "point_id", "dish_id", "cook_id", F.lit(None).cast("double").alias("distance_km"),

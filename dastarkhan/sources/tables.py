@@ -14,8 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Declared column types of the seven snapshot tables and the five journals.
@@ -97,24 +96,57 @@ def struct_type(name: str) -> T.StructType:
     return T._parse_datatype_string(SCHEMAS[name])
 
 
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Cast ``df`` to the declared schema of ``name``; absent columns take their default."""
+    """Cast ``df`` to the declared schema of ``name``; absent columns take their default.
+
+    Built as one ``selectExpr`` so a wide table costs one call to the JVM.
+    """
     present = {c.lower(): c for c in df.columns}
-    cols: list[Column] = []
+    exprs: list[str] = []
     for field in struct_type(name).fields:
         if field.name.lower() in present:
-            col = F.col(present[field.name.lower()])
+            src = "`" + present[field.name.lower()].replace("`", "``") + "`"
         else:
-            col = F.lit(DEFAULTS.get(name, {}).get(field.name))
-        cols.append(col.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            src = _sql_literal(DEFAULTS.get(name, {}).get(field.name))
+        exprs.append(f"CAST({src} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return df.selectExpr(*exprs)
+
+
+_READ_CACHE: dict[tuple, DataFrame] = {}
+
+
+def _signature(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``; changes when the data does."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not fs.exists(p):
+        return ("missing",)
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return ((status.getLen(), status.getModificationTime()),)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` (a file or a folder of part files) with its declared types."""
+    """Read ``<root>/<name>.parquet`` (a file or a folder of part files) with its declared types.
+
+    The conformed plan is reused for the same session and unchanged files.
+    """
     path = os.path.join(root, f"{name}.parquet")
-    raw = spark.read.parquet(path)
-    return conform(raw, name) if name in SCHEMAS else raw
+    key = (id(spark), path, _signature(spark, path))
+    if key not in _READ_CACHE:
+        raw = spark.read.parquet(path)
+        _READ_CACHE[key] = conform(raw, name) if name in SCHEMAS else raw
+    return _READ_CACHE[key]
 
 
 class Tables:
