@@ -4,18 +4,19 @@ Each command is described by two arrays indexed by the state it meets:
 ``next[s]`` (the state it leaves) and ``ok[s]`` (whether it is accepted there).
 Composing these maps is associative, so the replay is a prefix scan:
 
-1. number each key's commands in order and cut them into chunks of at most
-   ``chunk`` commands;
-2. per (key, chunk), compose the chunk's maps into one map (a bounded
-   ``collect_list`` and an ``aggregate``, JVM-side);
-3. per key, fold the chunk maps from the key's initial state to get the state
-   each chunk starts in (one small array per chunk);
-4. per (key, chunk), walk the chunk again from its start state to label every
+1. cut each key's commands into *slices*: the commands of one key within one
+   time step (one second by default), ordered inside by the command order;
+2. per (key, slice), compose the slice's maps into one map (a ``collect_list``
+   of one slice and an ``aggregate``, JVM-side);
+3. per key, fold the slice maps from the key's initial state to get the state
+   each slice starts in (one small array per active slice);
+4. per (key, slice), walk the slice again from its start state to label every
    command with the state it met.
 
-A key holding a third of all commands is therefore processed by many tasks,
-each holding one chunk, and no group ever holds more than ``chunk`` commands
-or ``n / chunk`` chunk maps.
+No step sorts or groups a whole key: a key holding a third of all commands is
+spread over its slices, and only the per-slice maps (a few integers each) are
+gathered per key.  ``running_last`` carries a "last value so far" over the
+same slices.
 """
 
 from __future__ import annotations
@@ -25,7 +26,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK = 1024
+SLICE_MICROS = 1_000_000
+
+
+def time_slice(ts: str, micros: int = SLICE_MICROS) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(micros)).cast("long")
 
 
 def scan_states(
@@ -36,71 +41,80 @@ def scan_states(
     next_states: str,
     accepts: str,
     n_states: int,
-    chunk: int = DEFAULT_CHUNK,
+    slice_col: str = "_slice",
 ) -> DataFrame:
     """Label each command with ``state_before``, ``state_after`` and ``accepted``.
 
-    ``initial`` is the key's starting state (same on all its rows),
-    ``next_states``/``accepts`` are ``array<int>``/``array<boolean>`` columns of
-    length ``n_states``.  States are integers ``0 .. n_states-1``.
+    ``order`` columns order the commands and identify each within its key;
+    ``slice_col`` must be non-decreasing in that order within a key (a time
+    slice).  ``initial`` is the key's starting state (same on all its rows);
+    ``next_states``/``accepts`` are ``array<int>``/``array<boolean>`` of length
+    ``n_states``.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    numbered = commands.withColumn("_rn", F.row_number().over(w) - 1).withColumn(
-        "_chunk", F.floor(F.col("_rn") / F.lit(chunk)).cast("long")
-    )
+    pos = F.struct(*[F.col(c) for c in order]).alias("pos")
     identity = F.array(*[F.lit(s) for s in range(n_states)])
 
     def compose(acc: Column, x: Column) -> Column:
-        # acc maps a chunk-start state to the current state; apply x after it.
+        # acc maps a slice-start state to the current state; apply x after it.
         return F.transform(acc, lambda s: F.element_at(x["t"], s + 1))
 
-    chunk_maps = (
-        numbered.groupBy(key, "_chunk")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(F.col("_rn").alias("rn"), F.col(next_states).alias("t")))).alias("_cmds"),
-            F.first(initial).alias("_init"),
-        )
-        .select(key, "_chunk", "_init", F.aggregate("_cmds", identity, compose).alias("_map"))
+    per_slice = commands.groupBy(key, slice_col).agg(
+        F.sort_array(F.collect_list(F.struct(pos, F.col(next_states).alias("t")))).alias("_cmds"),
+        F.first(initial).alias("_init"),
     )
+    maps = per_slice.select(key, slice_col, "_init", F.aggregate("_cmds", identity, compose).alias("_map"))
 
     def walk(acc: Column, x: Column) -> Column:
-        # acc = array of states met so far; the last one is the current state.
-        cur = F.element_at(acc, -1)
-        return F.concat(acc, F.array(F.element_at(x["m"], cur + 1)))
+        # acc holds the states met so far; the last one is current.
+        return F.concat(acc, F.array(F.element_at(x["m"], F.element_at(acc, -1) + 1)))
 
     starts = (
-        chunk_maps.groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_map").alias("m")))).alias("_maps"),
-             F.first("_init").alias("_init"))
+        maps.groupBy(key)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(F.col(slice_col).alias("c"), F.col("_map").alias("m")))).alias("_maps"),
+            F.first("_init").alias("_init"),
+        )
+        .select(key, "_maps", F.aggregate("_maps", F.array(F.col("_init")), walk).alias("_starts"))
         .select(
             key,
-            F.aggregate("_maps", F.array(F.col("_init")), walk).alias("_starts"),
+            F.explode(
+                F.transform("_maps", lambda m, i: F.struct(m["c"].alias("c"), F.element_at("_starts", i + 1).alias("s")))
+            ).alias("_z"),
         )
-        .select(key, F.posexplode(F.slice("_starts", 1, F.size("_starts") - 1)).alias("_chunk", "_start"))
-        .withColumn("_chunk", F.col("_chunk").cast("long"))
-    )
-
-    labelled = (
-        numbered.join(starts, [key, "_chunk"], "inner")
-        .groupBy(key, "_chunk", "_start")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn").alias("rn"), F.col(next_states).alias("t")))).alias("_cmds"))
+        .select(key, F.col("_z.c").alias(slice_col), F.col("_z.s").alias("_start"))
     )
 
     def trail(acc: Column, x: Column) -> Column:
-        cur = F.element_at(acc, -1)
-        return F.concat(acc, F.array(F.element_at(x["t"], cur + 1)))
+        return F.concat(acc, F.array(F.element_at(x["t"], F.element_at(acc, -1) + 1)))
 
-    walked = labelled.select(
+    walked = per_slice.join(starts, [key, slice_col], "inner").select(
         key, "_cmds", F.aggregate("_cmds", F.array(F.col("_start")), trail).alias("_trail")
     )
     states = walked.select(
         key,
         F.explode(
-            F.transform("_cmds", lambda x, i: F.struct(x["rn"].alias("rn"), F.element_at("_trail", i + 1).alias("before")))
+            F.transform("_cmds", lambda x, i: F.struct(x["pos"].alias("pos"), F.element_at("_trail", i + 1).alias("before")))
         ).alias("_z"),
-    ).select(key, F.col("_z.rn").alias("_rn"), F.col("_z.before").alias("state_before"))
+    ).select(key, *[F.col(f"_z.pos.{c}").alias(c) for c in order], F.col("_z.before").alias("state_before"))
 
-    out = numbered.join(states, [key, "_rn"], "inner")
+    out = commands.join(states, [key, *order], "inner")
     out = out.withColumn("accepted", F.coalesce(F.element_at(F.col(accepts), F.col("state_before") + 1), F.lit(False)))
-    out = out.withColumn("state_after", F.element_at(F.col(next_states), F.col("state_before") + 1))
-    return out.drop("_rn", "_chunk")
+    return out.withColumn("state_after", F.element_at(F.col(next_states), F.col("state_before") + 1))
+
+
+def running_last(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str, slice_col: str = "_slice") -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of the key up to and including each row, in ``order``.
+
+    Computed per slice (a window over one key's slice) plus a carry-in from
+    earlier slices (a window over one row per slice), so no window spans a
+    whole key's rows.
+    """
+    order_cols = [F.col(c) for c in order]
+    df = df.withColumn("_v", value)
+    within = Window.partitionBy(key, slice_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_in", F.last("_v", ignorenulls=True).over(within))
+    slice_last = df.groupBy(key, slice_col).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order_cols))).alias("_sl"))
+    before = Window.partitionBy(key).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = slice_last.withColumn("_carry", F.last("_sl", ignorenulls=True).over(before)).select(key, slice_col, "_carry")
+    df = df.join(carry, [key, slice_col], "left")
+    return df.withColumn(name, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_v", "_in", "_carry")

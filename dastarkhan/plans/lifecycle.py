@@ -14,11 +14,11 @@ earlier command of the same key was accepted, which is a per-key ``min`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dastarkhan.functions import json as J
-from dastarkhan.operators.state_scan import scan_states
+from dastarkhan.operators.state_scan import SLICE_MICROS, running_last, scan_states, time_slice
 from dastarkhan.sources.requests import ORDER, commands, is_role
 from dastarkhan.sources.tables import tables
 
@@ -229,15 +229,17 @@ def _status_name(idx: Column) -> Column:
     return F.try_element_at(F.array(*[F.lit(s) for s in STATUSES]), idx + 1)
 
 
-def replayed_status_commands(t) -> DataFrame:
+def replayed_status_commands(t, slice_micros: int = SLICE_MICROS) -> DataFrame:
     """Status commands labelled with acceptance and the order's state after each one."""
     c = status_commands(t)
+    # A command naming no order meets the MISSING state on its own key.
+    c = c.withColumns(
+        {"_key": F.coalesce(F.col("order_id"), -F.col("request_id") - 1), "_slice": time_slice("received_at", slice_micros)}
+    )
     # An order whose stored status is outside the machine keeps it; no move applies.
     known = c.filter(F.col("_init").isNotNull())
     unknown = c.filter(F.col("_init").isNull())
-    # A command naming no order meets the MISSING state on its own key.
-    known = known.withColumn("_key", F.coalesce(F.col("order_id"), -F.col("request_id") - 1))
-    scanned = scan_states(known, "_key", ORDER, "_init", "_next", "_ok", len(STATUSES) + 1).drop("_key")
+    scanned = scan_states(known, "_key", ORDER, "_init", "_next", "_ok", len(STATUSES) + 1)
     scanned = scanned.withColumn("status_after", _status_name(F.col("state_after")))
     unknown = unknown.withColumns(
         {"state_before": F.lit(None).cast("int"), "state_after": F.lit(None).cast("int"),
@@ -248,23 +250,26 @@ def replayed_status_commands(t) -> DataFrame:
         F.col("actor_role") == "courier"
     )
     sets_est = F.col("accepted") & (F.col("route") == "cook") & F.col("_has_est")
-    upto = Window.partitionBy("order_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    courier = F.last(F.when(sets_courier, F.col("actor_id")), ignorenulls=True).over(upto)
-    est = F.last(F.when(sets_est, F.col("estimated_minutes")), ignorenulls=True).over(upto)
-    last_accept = F.max(F.when(F.col("accepted"), F.col("received_at"))).over(upto)
+    both = running_last(both, "_key", ORDER, F.when(sets_courier, F.col("actor_id")), "_courier")
+    both = running_last(both, "_key", ORDER, F.when(sets_est, F.col("estimated_minutes")), "_est")
+    both = running_last(both, "_key", ORDER, F.when(F.col("accepted"), F.col("received_at")), "_accepted_at")
     return both.withColumns(
         {
-            "courier_after": F.when(F.col("state_before") != MISSING, F.coalesce(courier, F.col("_snap_courier"))),
-            "estimated_after": F.coalesce(est, F.col("_snap_est")),
-            "updated_after": last_accept,
+            "courier_after": F.when(F.col("state_before") != MISSING, F.coalesce(F.col("_courier"), F.col("_snap_courier"))),
+            "estimated_after": F.coalesce(F.col("_est"), F.col("_snap_est")),
+            "updated_after": F.col("_accepted_at"),
             "new_courier": F.when(sets_courier, F.col("actor_id")),
         }
-    )
+    ).drop("_key", "_slice", "_courier", "_est", "_accepted_at")
+
 
+def replay_order_status(spark: SparkSession, source, slice_micros: int = SLICE_MICROS) -> DataFrame:
+    """Replay generic and cook-route status commands under the order state machine.
 
-def replay_order_status(spark: SparkSession, source) -> DataFrame:
-    """Replay generic and cook-route status commands under the order state machine."""
-    r = replayed_status_commands(tables(spark, source))
+    ``slice_micros`` sets the time slices the replay is cut into; it changes
+    how the work is spread, never the result.
+    """
+    r = replayed_status_commands(tables(spark, source), slice_micros)
     return r.select(
         "request_id", "order_id", "route", "accepted",
         F.when(F.col("state_before") != MISSING, F.col("status_after")).alias("status_after"),

@@ -19,15 +19,9 @@ def test_replay_order_status_matches_row_by_row(spark, root):
         assert got[k] == w, (got[k], w)
 
 
-def test_status_scan_across_chunks(spark, root):
-    from dastarkhan.operators import state_scan
-
-    small = lifecycle.replayed_status_commands.__globals__["scan_states"]
-    try:
-        lifecycle.scan_states = lambda *a, **k: state_scan.scan_states(*a[:7], chunk=2)
-        got = {r.request_id: tuple(r) for r in lifecycle.replay_order_status(spark, root).collect()}
-    finally:
-        lifecycle.scan_states = small
+@pytest.mark.parametrize("slice_micros", [1, 60_000_000, 86_400_000_000 * 30])
+def test_status_replay_independent_of_slicing(spark, root, slice_micros):
+    got = {r.request_id: tuple(r) for r in lifecycle.replay_order_status(spark, root, slice_micros=slice_micros).collect()}
     want = brute.replay_status(root)
     assert got == {k: tuple(v) for k, v in want.items()}
 
