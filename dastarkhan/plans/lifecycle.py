@@ -316,7 +316,7 @@ def order_event_feed(spark: SparkSession, source) -> DataFrame:
             F.col("status_after").alias("status"),
             F.col("client_id").cast("bigint").alias("client_id"),
             F.col("cook_id").cast("bigint").alias("cook_id"),
-            F.col("new_courier").cast("bigint").alias("courier_id"),
+            F.when(F.col("status_after") == "picked_up", F.col("courier_after")).cast("bigint").alias("courier_id"),
             F.when(F.col("route") == "cook", F.col("estimated_minutes")).cast("bigint").alias("estimated_minutes"),
         )
     )

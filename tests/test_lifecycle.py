@@ -114,3 +114,17 @@ def test_price_carts(spark, root):
         want[c["request_id"]] = (ok, total)
     got = {r.request_id: (r.accepted, r.total_price) for r in lifecycle.price_carts(spark, root).collect()}
     assert got == want
+
+
+def test_order_event_feed_messages(spark, root):
+    import json
+
+    replay = {r.request_id: r for r in lifecycle.replay_order_status(spark, root).collect()}
+    rows = lifecycle.order_event_feed(spark, root).collect()
+    assert {r.source_request_id for r in rows} == {k for k, r in replay.items() if r.accepted}
+    for r in rows:
+        body = json.loads(r.body)
+        keys = list(body)
+        assert keys[:2] == ["order_id", "status"] and " " not in r.body
+        assert body["status"] == replay[r.source_request_id].status_after
+        assert ("courier_id" in body) == (body["status"] == "picked_up" and replay[r.source_request_id].courier_after is not None)
