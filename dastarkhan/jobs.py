@@ -20,7 +20,7 @@ from dastarkhan.plans import (
     signups,
     views,
 )
-from dastarkhan.streaming import callbacks, events, orders, otp, pings
+from dastarkhan.streaming import callbacks, events, orders, otp, pings, tracking
 
 MODULES = (
     reports, views, accounts, catalog, admin, lifecycle, menu_edits, account_edits, payments, quality, audits,
@@ -32,6 +32,7 @@ STREAMS = {
     "stream_order_status": orders.stream_order_status,
     "payment_callback_ingest": callbacks.payment_callback_ingest,
     "stream_otp_audit": otp.stream_otp_audit,
+    "stream_tracking_feed": tracking.stream_tracking_feed,
 }
 
 

@@ -89,3 +89,15 @@ def test_callback_stream_equals_batch(spark, sf001, scratch):
     want = payments.payment_changes(spark, sf001)
     cols = ["payment_id", "order_id", "status", "paid_at", "changed_by"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_tracking_stream_equals_batch(spark, sf001, scratch):
+    from dastarkhan.plans import couriers as batch_couriers
+    from dastarkhan.streaming import tracking
+
+    src = split_copy(sf001, os.path.join(scratch, "in"), "courier_pings", 4)
+    shutil.copy(os.path.join(sf001, "api_requests.parquet"), os.path.join(src, "api_requests.parquet"))
+    got = tracking.stream_tracking_feed(spark, src, output=os.path.join(scratch, "out"), files_per_trigger=1)
+    want = batch_couriers.tracking_feed(spark, sf001)
+    cols = ["ping_id", "subscriber_id"]
+    assert _rows(got, cols) == _rows(want, cols)
