@@ -441,3 +441,58 @@ def apply_ratings(spark: SparkSession, source) -> DataFrame:
         "order_id", F.col("s.rating").alias("rating"), F.col("s.rating_comment").alias("rating_comment"),
         F.col("s.received_at").alias("updated_at"), "accepted_count",
     )
+
+
+RESOLVE_CLAIMS_SQL = """
+WITH c AS (
+  SELECT r.request_id, r.received_at, r.target_id AS order_id, r.actor_id AS courier_id, r.actor_role,
+         o.id IS NOT NULL AS found, o.courier_id AS snap_courier, o.status,
+         row_number() OVER (PARTITION BY r.target_id ORDER BY r.received_at, r.request_id) AS rn
+  FROM api_requests r LEFT JOIN food_orders o ON o.id = r.target_id
+  WHERE r.method = 'POST' AND r.route = '/api/courier/orders/:id/accept'),
+v AS (SELECT *, coalesce(actor_role = 'courier', false) AND found AND snap_courier IS NULL AND coalesce(status = 'ready', false) AS valid FROM c),
+f AS (SELECT *, min(rn) FILTER (WHERE valid) OVER (PARTITION BY order_id) AS first_rn FROM v)
+SELECT request_id, order_id, courier_id, coalesce(valid AND rn = first_rn, false) AS accepted,
+  CASE WHEN coalesce(valid AND rn = first_rn, false) THEN NULL
+       WHEN NOT coalesce(actor_role = 'courier', false) THEN 'forbidden'
+       WHEN NOT found THEN 'not_found'
+       WHEN snap_courier IS NOT NULL OR (first_rn IS NOT NULL AND rn > first_rn) THEN 'already_taken'
+       ELSE 'wrong_status' END AS reason
+FROM f
+"""
+
+CANCEL_ORDERS_SQL = """
+WITH c AS (
+  SELECT r.request_id, r.target_id AS order_id, o.status AS snap,
+    coalesce(r.actor_role = 'admin', false)
+    AND CASE WHEN json_valid(r.body) THEN json_type(r.body) = 'OBJECT'
+             AND coalesce(json_type(r.body, '$.reason') = 'VARCHAR', false)
+             AND length(json_extract_string(r.body, '$.reason')) > 0 ELSE false END
+    AND o.status IS NOT NULL AND o.status NOT IN ('delivered', 'cancelled') AS valid,
+    row_number() OVER (PARTITION BY r.target_id ORDER BY r.received_at, r.request_id) AS rn
+  FROM api_requests r LEFT JOIN food_orders o ON o.id = r.target_id
+  WHERE r.method = 'PATCH' AND r.route = '/api/admin/orders/:id/cancel'),
+f AS (SELECT *, min(rn) FILTER (WHERE valid) OVER (PARTITION BY order_id) AS first_rn FROM c)
+SELECT request_id, order_id, coalesce(valid AND rn = first_rn, false) AS accepted,
+       CASE WHEN first_rn IS NOT NULL AND rn > first_rn THEN 'cancelled' ELSE snap END AS previous_status
+FROM f
+"""
+
+APPLY_RATINGS_SQL = """
+WITH r AS (
+  SELECT r.request_id, r.received_at, r.target_id AS order_id, r.body
+  FROM api_requests r JOIN food_orders o ON o.id = r.target_id
+  WHERE r.method = 'POST' AND r.route = '/api/orders/:id/rate' AND r.actor_role = 'client' AND r.actor_id = o.client_id
+    AND o.status = 'delivered'),
+ok AS (
+  SELECT request_id, received_at, order_id,
+         CAST(json_extract(body, '$.rating') AS SMALLINT) AS rating,
+         CASE WHEN json_type(body, '$.comment') = 'VARCHAR' THEN json_extract_string(body, '$.comment') END AS rating_comment
+  FROM r
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+             AND coalesce(json_type(body, '$.rating') IN ('UBIGINT', 'BIGINT'), false)
+             AND CAST(json_extract(body, '$.rating') AS DOUBLE) BETWEEN 1 AND 5 ELSE false END)
+SELECT order_id, rating, rating_comment, received_at AS updated_at, count(*) OVER (PARTITION BY order_id) AS accepted_count
+FROM ok
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, request_id DESC) = 1
+"""
