@@ -496,3 +496,22 @@ SELECT order_id, rating, rating_comment, received_at AS updated_at, count(*) OVE
 FROM ok
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, request_id DESC) = 1
 """
+
+COMPLETE_DELIVERIES_SQL = """
+WITH c AS (
+  SELECT r.request_id, r.received_at, r.target_id AS order_id, r.actor_id AS courier_id,
+    coalesce(r.actor_role = 'courier', false)
+    AND CASE WHEN json_valid(r.body) THEN json_type(r.body) = 'OBJECT'
+             AND (json_type(r.body, '$.proof_photo_url') IS NULL
+                  OR (json_type(r.body, '$.proof_photo_url') = 'VARCHAR'
+                      AND regexp_matches(json_extract_string(r.body, '$.proof_photo_url'), '^https?://[^\\s/$.?#][^\\s]*$')))
+             ELSE false END
+    AND coalesce(o.courier_id = r.actor_id, false) AND coalesce(o.status = 'picked_up', false) AS valid,
+    row_number() OVER (PARTITION BY r.target_id ORDER BY r.received_at, r.request_id) AS rn
+  FROM api_requests r LEFT JOIN food_orders o ON o.id = r.target_id
+  WHERE r.method = 'POST' AND r.route = '/api/courier/orders/:id/deliver'),
+f AS (SELECT *, min(rn) FILTER (WHERE valid) OVER (PARTITION BY order_id) AS first_rn FROM c)
+SELECT request_id, order_id, courier_id, coalesce(valid AND rn = first_rn, false) AS accepted,
+       CASE WHEN coalesce(valid AND rn = first_rn, false) THEN received_at END AS delivered_at
+FROM f
+"""
