@@ -6,7 +6,7 @@ stream-static join), grouped by order and applied with
 estimate and last update, seeded from the snapshot on the order's first
 command.  The rules are the same ones the batch replay compiles into its
 transition vectors (``plans.lifecycle``), applied one command at a time.
-Every micro-batch's new order states are merged into a versioned table.
+Every micro-batch's changed order states are appended to a change log.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from dastarkhan.functions import json as J
 from dastarkhan.plans.lifecycle import CLIENT_MOVES, COOK_MOVES, COURIER_MOVES, STATUSES
 from dastarkhan.sources.tables import tables
-from dastarkhan.streaming.runtime import VersionedTable, job_dir, run_available, start, stream_table
+from dastarkhan.streaming.runtime import ChangeLog, job_dir, run_available, start, stream_table
 
 ROUTES = {"/api/orders/:id/status": "generic", "/api/cook/orders/:id/status": "cook"}
 STATE_SCHEMA = "known boolean, status string, courier_id long, estimated_time int, updated_at timestamp, cook_id long, touched boolean"
@@ -100,14 +100,11 @@ def stream_order_status(
 ) -> DataFrame:
     """Replay status commands as a stream; return each moved order's final status, courier, estimate and update time."""
     out = job_dir(spark, "order-status", output)
-    table = VersionedTable(os.path.join(out, "order_states"), ["order_id"], ["_batch"])
+    log = ChangeLog(os.path.join(out, "order_states"), ["order_id"])
     commands = status_command_stream(spark, source, files_per_trigger)
     states = commands.groupBy("order_id").applyInPandasWithState(
         _apply, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-
-    run_available(start(states, os.path.join(out, "_checkpoint"), sink=each_batch, mode="update"))
-    return table.latest(spark, OUT_SCHEMA + ", _batch long").drop("_batch")
+    run_available(start(states, os.path.join(out, "_checkpoint"), sink=log.append, mode="update"))
+    return log.latest(spark, OUT_SCHEMA)

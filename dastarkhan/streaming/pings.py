@@ -1,10 +1,11 @@
 """Courier ping ingest as a stream: quarantine bad HTTP pings, keep each courier's stored position.
 
-Each micro-batch is stateless: its invalid HTTP pings go to ``quarantine``
-(one folder per batch, rewritten on retry) and its valid HTTP pings are
-merged into the versioned ``courier_locations`` table, where the ping with
-the greatest ``(received_at, ping_id)`` wins.  Copies of a ping and the way
-the stream is cut into batches therefore change nothing.
+Invalid HTTP pings go to ``quarantine`` (one folder per micro-batch,
+rewritten on retry).  Valid HTTP pings feed a streaming aggregation keyed by
+courier that keeps the ping with the greatest ``(received_at, ping_id)`` in
+the state store; in update mode each micro-batch emits only the couriers it
+moved, which are appended to the ``courier_locations`` change log.  Copies of
+a ping and the way the stream is cut into batches therefore change nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dastarkhan.streaming.runtime import VersionedTable, job_dir, run_available, start, stream_table
+from dastarkhan.streaming.runtime import ChangeLog, job_dir, run_available, start, stream_table
 
 
 def failed_rules():
@@ -29,8 +30,11 @@ def failed_rules():
     )
 
 
-def locations_table(out: str) -> VersionedTable:
-    return VersionedTable(os.path.join(out, "courier_locations"), ["courier_id"], ["updated_at", "ping_id"])
+LOCATION_SCHEMA = "courier_id bigint, lat decimal(10,8), lng decimal(11,8), updated_at timestamp"
+
+
+def locations_log(out: str) -> ChangeLog:
+    return ChangeLog(os.path.join(out, "courier_locations"), ["courier_id"])
 
 
 def ingest_courier_pings(
@@ -38,20 +42,23 @@ def ingest_courier_pings(
 ) -> DataFrame:
     """Run the ping stream over everything available and return each courier's stored position."""
     out = job_dir(spark, "courier-pings", output)
-    table = locations_table(out)
+    log = locations_log(out)
+    pings = stream_table(spark, source, "courier_pings", files_per_trigger)
+    http = pings.filter(F.col("channel") == "http").withColumn("failed", failed_rules())
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        http = batch.filter(F.col("channel") == "http").withColumn("failed", failed_rules())
-        bad = http.filter(F.size("failed") > 0).dropDuplicates(["ping_id"])
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        bad = batch.filter(F.size("failed") > 0).dropDuplicates(["ping_id"])
         bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch={batch_id}"))
-        good = http.filter(F.size("failed") == 0).select(
-            "courier_id", F.col("lat").cast("decimal(10,8)").alias("lat"), F.col("lng").cast("decimal(11,8)").alias("lng"),
-            F.col("received_at").alias("updated_at"), "ping_id",
-        )
-        table.merge(good, batch_id)
 
-    q = start(stream_table(spark, source, "courier_pings", files_per_trigger), os.path.join(out, "_checkpoint"), sink=each_batch)
-    run_available(q)
-    return table.latest(
-        spark, "courier_id bigint, lat decimal(10,8), lng decimal(11,8), updated_at timestamp, ping_id bigint"
-    ).select("courier_id", "lat", "lng", "updated_at")
+    latest = (
+        http.filter(F.size("failed") == 0)
+        .groupBy("courier_id")
+        .agg(F.max_by(F.struct("lat", "lng", "received_at"), F.struct("received_at", "ping_id")).alias("p"))
+        .select(
+            "courier_id", F.col("p.lat").cast("decimal(10,8)").alias("lat"), F.col("p.lng").cast("decimal(11,8)").alias("lng"),
+            F.col("p.received_at").alias("updated_at"),
+        )
+    )
+    run_available(start(http, os.path.join(out, "_checkpoint_quarantine"), sink=quarantine))
+    run_available(start(latest, os.path.join(out, "_checkpoint"), sink=log.append, mode="update"))
+    return log.latest(spark, LOCATION_SCHEMA)

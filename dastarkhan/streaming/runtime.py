@@ -2,11 +2,10 @@
 
 Journals arrive as Parquet files.  ``stream_table`` reads one as a stream in
 file order with its declared schema.  Results that must be kept up to date
-(latest positions, order states, payment states) are *versioned tables*: each
-micro-batch writes a new complete version under ``v=<batch_id>``, merged from
-the previous version and the batch's changes.  A retried batch rewrites the
-same version, so a restart neither loses nor repeats work, and readers take the
-newest finished version.
+(latest positions, order states, payment decisions) keep their state in
+Spark's state store and append each micro-batch's changed keys to a
+``ChangeLog``; a retried batch rewrites its own folder, so a restart neither
+loses nor repeats work, and readers take the newest row per key.
 """
 
 from __future__ import annotations
@@ -57,56 +56,32 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-class VersionedTable:
-    """A keyed table kept up to date by micro-batches, one complete version per batch."""
+class ChangeLog:
+    """Per-batch changes of a keyed result, appended under ``batch=<id>``; the result is the newest row per key.
 
-    def __init__(self, path: str, key: Sequence[str], order: Sequence[str]):
+    The state itself lives in Spark's state store (a streaming aggregation or
+    ``applyInPandasWithState`` in update mode), which emits only the keys a
+    micro-batch changed; each batch's changes are written to their own folder,
+    rewritten if the batch is retried.  A micro-batch therefore costs what it
+    changed, not the size of the table.
+    """
+
+    def __init__(self, path: str, key: Sequence[str]):
         self.path = path
         self.key = list(key)
-        self.order = list(order)
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in list_dirs(spark, self.path):
-            if name.startswith("v=") and exists(spark, os.path.join(self.path, name, "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        versions = self._versions(spark)
-        if not versions:
-            return spark.createDataFrame([], schema) if schema else None
-        return spark.read.parquet(os.path.join(self.path, f"v={versions[-1]}"))
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version with ``changes`` applied (newest ``order`` wins per key)."""
-        spark = changes.sparkSession
-        earlier = [v for v in self._versions(spark) if v < batch_id]
-        merged = changes
-        if earlier:
-            prev = spark.read.parquet(os.path.join(self.path, f"v={earlier[-1]}"))
-            merged = prev.unionByName(changes.select(*prev.columns))
-        cols = merged.columns
-        best = merged.groupBy(*self.key).agg(
-            F.max_by(F.struct(*[c for c in cols if c not in self.key]), F.struct(*self.order)).alias("_row")
-        )
-        best = best.select(*self.key, "_row.*").select(*cols)
-        best.write.mode("overwrite").parquet(os.path.join(self.path, f"v={batch_id}"))
-
-    def fold(self, changes: DataFrame, batch_id: int, aggs: Callable[[], list]) -> None:
-        """Write version ``batch_id`` by re-aggregating the previous version with ``changes`` per key.
-
-        ``aggs()`` returns aggregate columns that are associative over their own
-        outputs (min, max, sum), so partial results combine across batches.
-        """
-        spark = changes.sparkSession
-        earlier = [v for v in self._versions(spark) if v < batch_id]
-        merged = changes
-        if earlier:
-            prev = spark.read.parquet(os.path.join(self.path, f"v={earlier[-1]}"))
-            merged = prev.unionByName(changes.select(*prev.columns))
-        out = merged.groupBy(*self.key).agg(*aggs()).select(*merged.columns)
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"v={batch_id}"))
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+
+    def latest(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The newest row per key over all batches written so far."""
+        cols = [c.split(" ")[0] for c in schema.split(", ")]
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        log = spark.read.schema(schema + ", batch long").parquet(self.path)
+        rest = [c for c in cols if c not in self.key]
+        best = log.groupBy(*self.key).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("_row"))
+        return best.select(*self.key, "_row.*").select(*cols)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -139,4 +114,4 @@ def job_dir(spark: SparkSession, name: str, output: str | None) -> str:
     return output or work_dir(spark, name)
 
 
-__all__ = ["SCHEMAS", "VersionedTable", "job_dir", "run_available", "start", "stream_table"]
+__all__ = ["SCHEMAS", "ChangeLog", "job_dir", "run_available", "start", "stream_table"]
