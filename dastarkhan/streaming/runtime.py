@@ -1,4 +1,4 @@
-"""Streaming plumbing: file sources for journal tables, versioned upsert tables, and runs to completion.
+"""Streaming plumbing: file sources for journal tables, change logs of keyed results, and runs to completion.
 
 Journals arrive as Parquet files.  ``stream_table`` reads one as a stream in
 file order with its declared schema.  Results that must be kept up to date
