@@ -142,7 +142,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The conformed plan is reused for the same session and unchanged files.
     """
     path = os.path.join(root, f"{name}.parquet")
-    key = (id(spark), path, _signature(spark, path))
+    key = (spark.sparkContext.applicationId, id(spark), path, _signature(spark, path))
     if key not in _READ_CACHE:
         raw = spark.read.parquet(path)
         _READ_CACHE[key] = conform(raw, name) if name in SCHEMAS else raw
