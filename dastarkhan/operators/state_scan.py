@@ -102,19 +102,27 @@ def scan_states(
     return out.withColumn("state_after", F.element_at(F.col(next_states), F.col("state_before") + 1))
 
 
-def running_last(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str, slice_col: str = "_slice") -> DataFrame:
-    """Add ``name``: the last non-NULL ``value`` of the key up to and including each row, in ``order``.
+def running_last(
+    df: DataFrame, key: str, order: Sequence[str], values: dict[str, Column], slice_col: str = "_slice"
+) -> DataFrame:
+    """Add, for each ``name: value``, the last non-NULL value of the key up to and including each row.
 
-    Computed per slice (a window over one key's slice) plus a carry-in from
-    earlier slices (a window over one row per slice), so no window spans a
-    whole key's rows.
+    Computed per slice (one window over one key's slice) plus a carry-in from
+    earlier slices (one window over one row per slice), for all values at
+    once, so no window spans a whole key's rows.
     """
     order_cols = [F.col(c) for c in order]
-    df = df.withColumn("_v", value)
+    names = list(values)
+    df = df.withColumns({f"_v_{n}": v for n, v in values.items()})
     within = Window.partitionBy(key, slice_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_in", F.last("_v", ignorenulls=True).over(within))
-    slice_last = df.groupBy(key, slice_col).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order_cols))).alias("_sl"))
+    df = df.withColumns({f"_in_{n}": F.last(f"_v_{n}", ignorenulls=True).over(within) for n in names})
+    slice_last = df.groupBy(key, slice_col).agg(
+        *[F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.struct(*order_cols))).alias(f"_sl_{n}") for n in names]
+    )
     before = Window.partitionBy(key).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = slice_last.withColumn("_carry", F.last("_sl", ignorenulls=True).over(before)).select(key, slice_col, "_carry")
+    carry = slice_last.select(
+        key, slice_col, *[F.last(f"_sl_{n}", ignorenulls=True).over(before).alias(f"_carry_{n}") for n in names]
+    )
     df = df.join(carry, [key, slice_col], "left")
-    return df.withColumn(name, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_v", "_in", "_carry")
+    df = df.withColumns({n: F.coalesce(F.col(f"_in_{n}"), F.col(f"_carry_{n}")) for n in names})
+    return df.drop(*[f"_{p}_{n}" for n in names for p in ("v", "in", "carry")])

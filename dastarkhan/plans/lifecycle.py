@@ -166,16 +166,17 @@ def orders_from_carts(spark: SparkSession, source) -> tuple[DataFrame, DataFrame
 # ---------------------------------------------------------------- status replay
 
 
-def _state_index(status: Column) -> Column:
-    expr = F.lit(None).cast("int")
-    for i, s in reversed(list(enumerate(STATUSES))):
-        expr = F.when(status == s, F.lit(i)).otherwise(expr)
-    return expr
+_STATUSES_SQL = "array(" + ", ".join(f"'{s}'" for s in STATUSES) + ")"
+
 
+def _moves_sql(moves: frozenset) -> str:
+    return "array(" + ", ".join(f"'{a}>{b}'" for a, b in sorted(moves)) + ")"
 
-def _allowed(moves: frozenset, frm: str, to: Column) -> Column:
-    targets = [b for a, b in moves if a == frm]
-    return to.isin(*targets) if targets else F.lit(False)
+
+def _state_index(status: Column) -> Column:
+    """Position of ``status`` in the machine from 0; NULL when it is not one of its statuses."""
+    pos = F.array_position(F.expr(_STATUSES_SQL), status)
+    return F.when(pos > 0, (pos - 1).cast("int"))
 
 
 def status_commands(t) -> DataFrame:
@@ -198,31 +199,29 @@ def status_commands(t) -> DataFrame:
         "client_id", "cook_id",
     )
     c = c.join(snap, "order_id", "left")
-    to = F.col("to")
-    role = F.coalesce(F.col("actor_role"), F.lit(""))
-    is_cook_route = F.col("route") == "cook"
-    cook_route_ok = (
-        (role == "cook")
+    c = c.withColumn(
+        "_cook_route_ok",
+        F.coalesce(F.col("actor_role") == "cook", F.lit(False))
         & F.coalesce(F.col("actor_id") == F.col("_order_cook"), F.lit(False))
-        & (~F.col("_has_est") | F.col("_est_ok"))
-    )
-    nxt, ok = [], []
-    for i, frm in enumerate(STATUSES):
-        generic_ok = (
-            F.when(role == "client", _allowed(CLIENT_MOVES, frm, to))
-            .when(role == "cook", _allowed(COOK_MOVES, frm, to))
-            .when(role == "courier", _allowed(COURIER_MOVES, frm, to))
-            .when(role == "admin", to.isin(*STATUSES))
-            .otherwise(F.lit(False))
-        )
-        cond = F.col("_body_ok") & F.when(is_cook_route, cook_route_ok & _allowed(COOK_MOVES, frm, to)).otherwise(generic_ok)
-        cond = F.coalesce(cond, F.lit(False))
-        ok.append(cond)
-        nxt.append(F.when(cond, _state_index(to)).otherwise(F.lit(i)))
-    ok.append(F.lit(False))
-    nxt.append(F.lit(MISSING))
-    init = F.coalesce(_state_index(F.col("_snap_status")), F.when(F.col("_snap_status").isNull(), F.lit(MISSING)))
-    return c.withColumns({"_next": F.array(*nxt), "_ok": F.array(*ok), "_init": init})
+        & (~F.col("_has_est") | F.col("_est_ok")),
+    )
+    # For each state s the command may meet: whether it is accepted there, and the state it leaves.
+    allowed = (
+        f"(s < {MISSING} AND coalesce(_body_ok, false) AND CASE"
+        f" WHEN route = 'cook' THEN _cook_route_ok AND array_contains({_moves_sql(COOK_MOVES)}, concat(element_at({_STATUSES_SQL}, s + 1), '>', `to`))"
+        f" WHEN actor_role = 'client' THEN array_contains({_moves_sql(CLIENT_MOVES)}, concat(element_at({_STATUSES_SQL}, s + 1), '>', `to`))"
+        f" WHEN actor_role = 'cook' THEN array_contains({_moves_sql(COOK_MOVES)}, concat(element_at({_STATUSES_SQL}, s + 1), '>', `to`))"
+        f" WHEN actor_role = 'courier' THEN array_contains({_moves_sql(COURIER_MOVES)}, concat(element_at({_STATUSES_SQL}, s + 1), '>', `to`))"
+        f" WHEN actor_role = 'admin' THEN array_contains({_STATUSES_SQL}, `to`)"
+        " ELSE false END)"
+    )
+    states = f"sequence(0, {MISSING})"
+    vectors = {
+        "_ok": F.expr(f"transform({states}, s -> coalesce({allowed}, false))"),
+        "_next": F.expr(f"transform({states}, s -> CASE WHEN coalesce({allowed}, false) THEN array_position({_STATUSES_SQL}, `to`) - 1 ELSE s END)").cast("array<int>"),
+    }
+    init = F.when(F.col("_snap_status").isNull(), F.lit(MISSING)).otherwise(_state_index(F.col("_snap_status")))
+    return c.withColumns({**vectors, "_init": init})
 
 
 def _status_name(idx: Column) -> Column:
@@ -250,9 +249,14 @@ def replayed_status_commands(t, slice_micros: int = SLICE_MICROS) -> DataFrame:
         F.col("actor_role") == "courier"
     )
     sets_est = F.col("accepted") & (F.col("route") == "cook") & F.col("_has_est")
-    both = running_last(both, "_key", ORDER, F.when(sets_courier, F.col("actor_id")), "_courier")
-    both = running_last(both, "_key", ORDER, F.when(sets_est, F.col("estimated_minutes")), "_est")
-    both = running_last(both, "_key", ORDER, F.when(F.col("accepted"), F.col("received_at")), "_accepted_at")
+    both = running_last(
+        both, "_key", ORDER,
+        {
+            "_courier": F.when(sets_courier, F.col("actor_id")),
+            "_est": F.when(sets_est, F.col("estimated_minutes")),
+            "_accepted_at": F.when(F.col("accepted"), F.col("received_at")),
+        },
+    )
     return both.withColumns(
         {
             "courier_after": F.when(F.col("state_before") != MISSING, F.coalesce(F.col("_courier"), F.col("_snap_courier"))),
