@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dastarkhan.functions import json as J
 from dastarkhan.operators.state_scan import SLICE_MICROS, running_last, scan_states, time_slice
+from dastarkhan.session import materialize
 from dastarkhan.sources.requests import ORDER, commands, is_role
 from dastarkhan.sources.tables import tables
 
@@ -234,7 +235,9 @@ def replayed_status_commands(t, slice_micros: int = SLICE_MICROS) -> DataFrame:
     # A command naming no order meets the MISSING state on its own key.
     c = c.withColumns(
         {"_key": F.coalesce(F.col("order_id"), -F.col("request_id") - 1), "_slice": time_slice("received_at", slice_micros)}
-    )
+    ).drop("v", "body")
+    # The labelled commands feed the scan's three passes; compute them once.
+    c = materialize(c)
     # An order whose stored status is outside the machine keeps it; no move applies.
     known = c.filter(F.col("_init").isNotNull())
     unknown = c.filter(F.col("_init").isNull())
@@ -244,7 +247,7 @@ def replayed_status_commands(t, slice_micros: int = SLICE_MICROS) -> DataFrame:
         {"state_before": F.lit(None).cast("int"), "state_after": F.lit(None).cast("int"),
          "accepted": F.lit(False), "status_after": F.col("_snap_status")}
     )
-    both = scanned.unionByName(unknown)
+    both = materialize(scanned.unionByName(unknown))
     sets_courier = F.col("accepted") & (F.col("route") == "generic") & (F.col("status_after") == "picked_up") & (
         F.col("actor_role") == "courier"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dastarkhan") -> SparkSession:
@@ -36,12 +36,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dasta
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one only when none is configured."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="dastarkhan-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if conf_dir and not current:
+        spark.sparkContext.setCheckpointDir(conf_dir)
+        current = spark.sparkContext.getCheckpointDir()
+    if not conf_dir and not current:
+        conf_dir = tempfile.mkdtemp(prefix="dastarkhan-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", conf_dir)
+        spark.sparkContext.setCheckpointDir(conf_dir)
+    return conf_dir or current
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and continue from that table.
+
+    Used where one intermediate feeds several branches of a plan, so its
+    upstream runs once and a lost executor does not recompute it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
