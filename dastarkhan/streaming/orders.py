@@ -51,7 +51,10 @@ def _none(x):
 
 
 def _apply(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(frames)).sort_values(["received_at", "request_id"])
+    parts = [f for f in frames if len(f)]
+    if not parts:
+        return
+    rows = pd.concat(parts).sort_values(["received_at", "request_id"])
     if state.exists:
         known, status, courier, est, updated, cook_id, touched = state.get
     else:

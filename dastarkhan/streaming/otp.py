@@ -40,7 +40,10 @@ def _classify(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
         rules.window_start, rules.count, rules.block_end = ws, count, block_end
         rules.code, rules.code_end, rules.tries = code, code_end, tries
     out = []
-    rows = pd.concat(list(frames)).sort_values(["ts", "seq"])
+    parts = [f for f in frames if len(f)]
+    if not parts:
+        return
+    rows = pd.concat(parts).sort_values(["ts", "seq"])
     for r in rows.itertuples(index=False):
         t = _micros(r.ts)
         d = _none(r.code_digest)
