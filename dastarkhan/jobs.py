@@ -18,13 +18,14 @@ from dastarkhan.plans import (
     replays,
     reports,
     signups,
+    snapshots,
     views,
 )
 from dastarkhan.streaming import callbacks, events, orders, otp, pings, tracking
 
 MODULES = (
     reports, views, accounts, catalog, admin, lifecycle, menu_edits, account_edits, payments, quality, audits,
-    couriers, notifications, geo, signups, replays,
+    couriers, notifications, geo, signups, replays, snapshots,
 )
 STREAMS = {
     "ingest_courier_pings": pings.ingest_courier_pings,

@@ -37,6 +37,7 @@ def _patch_orders(orders: DataFrame, changes: DataFrame, cols: dict[str, str]) -
 
 
 def orders_after_status_replay(spark: SparkSession, source) -> DataFrame:
+    """The order table with the replayed status moves applied."""
     t = tables(spark, source)
     return lifecycle.apply_status_changes(t.food_orders, lifecycle.final_status_changes(spark, t))
 
@@ -92,6 +93,7 @@ def profiles_after_deliveries(spark: SparkSession, source) -> DataFrame:
 
 
 def orders_after_cancellations(spark: SparkSession, source) -> DataFrame:
+    """The order table with accepted admin cancellations applied."""
     t = tables(spark, source)
     acc = lifecycle.cancel_commands(t).filter("accepted").select(
         F.col("order_id").alias("id"), F.lit("cancelled").alias("status"), F.col("received_at").alias("updated_at")
@@ -109,6 +111,7 @@ def orders_after_ratings(spark: SparkSession, source) -> tuple[DataFrame, DataFr
 
 
 def dishes_after_deletions(spark: SparkSession, source) -> DataFrame:
+    """The dishes table without the dishes their owners deleted."""
     t = tables(spark, source)
     gone = delete_dishes(spark, t).filter("accepted").select(F.col("dish_id").alias("id"))
     return t.dishes.join(gone, "id", "left_anti")
@@ -152,6 +155,7 @@ def profiles_after_online_switches(spark: SparkSession, source, as_of=None) -> t
 
 
 def users_after_push_tokens(spark: SparkSession, source) -> DataFrame:
+    """The app_users table with each user's final push token."""
     t = tables(spark, source)
     tok = account_edits.set_push_tokens(spark, t).select(F.col("user_id").alias("id"), "fcm_token")
     return _patch_orders(t.app_users, tok, {"fcm_token": "fcm_token"})

@@ -1,5 +1,3 @@
-import datetime as dt
-import json
 
 import pandas as pd
 import pytest

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from dastarkhan.functions.geo import haversine_km
 from dastarkhan.operators import geo_grid
