@@ -38,6 +38,7 @@ def kind(v: Column, field: str | None = None) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """The value is a JSON object (false for NULL, arrays, scalars and unparsed text)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -52,23 +53,28 @@ def is_null(v: Column, field: str) -> Column:
 
 
 def is_int(v: Column, field: str) -> Column:
+    """The field holds a JSON integer (no fraction, no exponent)."""
     return F.coalesce(kind(v, field).isin(*INTEGER_TYPES), F.lit(False))
 
 
 def is_number(v: Column, field: str) -> Column:
+    """The field holds any JSON number."""
     k = kind(v, field)
     return F.coalesce(k.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | k.startswith("DECIMAL"), F.lit(False))
 
 
 def is_string(v: Column, field: str) -> Column:
+    """The field holds a JSON string."""
     return F.coalesce(kind(v, field) == "STRING", F.lit(False))
 
 
 def is_bool(v: Column, field: str) -> Column:
+    """The field holds a JSON true or false."""
     return F.coalesce(kind(v, field) == "BOOLEAN", F.lit(False))
 
 
 def is_array(v: Column, field: str) -> Column:
+    """The field holds a JSON array."""
     return F.coalesce(kind(v, field).startswith("ARRAY"), F.lit(False))
 
 
@@ -83,8 +89,10 @@ def text(v: Column, field: str) -> Column:
 
 
 def nonempty_string(v: Column, field: str) -> Column:
+    """The field holds a JSON string of at least one character."""
     return is_string(v, field) & (F.length(get(v, field, "string")) > 0)
 
 
 def nonblank_string(v: Column, field: str) -> Column:
+    """The field holds a JSON string with something besides spaces."""
     return is_string(v, field) & (F.length(F.trim(get(v, field, "string"))) > 0)

@@ -37,6 +37,7 @@ def _field_text(body: Column, v: Column, field: str) -> Column:
 
 
 def kaspi_expected(body: Column, secret: str = KASPI_SECRET) -> Column:
+    """The signature Kaspi would send with this body; NULL unless the body is a JSON object."""
     v = J.parse(body)
     parts = [_field_text(body, v, f) for f in KASPI_SIGNED_FIELDS]
     return F.when(J.is_object(v), F.sha2(F.concat(*parts, F.lit(secret)), 256))
@@ -56,10 +57,13 @@ def compact_json(text: str | None) -> str | None:
 
 
 def hmac_sha256_hex(key: str, message: str) -> str:
+    """Lower-case hex HMAC-SHA256 of ``message`` under ``key``, both UTF-8."""
     return hmac.new(key.encode("utf-8"), message.encode("utf-8"), hashlib.sha256).hexdigest()
 
 
 def halyk_expected(body: Column, secret: str = HALYK_SECRET) -> Column:
+    """The signature Halyk would send with this body; NULL unless the body is a JSON object."""
+
     @F.pandas_udf("string")
     def sign(bodies: pd.Series) -> pd.Series:
         out = []
@@ -72,8 +76,10 @@ def halyk_expected(body: Column, secret: str = HALYK_SECRET) -> Column:
 
 
 def expected_signature(provider: Column, body: Column) -> Column:
+    """The expected signature for the callback's provider; NULL for other providers."""
     return F.when(provider == "kaspi", kaspi_expected(body)).when(provider == "halyk", halyk_expected(body))
 
 
 def signature_valid(provider: Column, body: Column, signature: Column) -> Column:
+    """The callback's signature equals the expected one exactly; false when either is NULL."""
     return F.coalesce(signature == expected_signature(provider, body), F.lit(False))

@@ -23,12 +23,14 @@ PERIODS = {
 
 
 def instant(ts: str | dt.datetime) -> dt.datetime:
+    """A timestamp from text (ISO format, UTC) or a datetime."""
     if isinstance(ts, dt.datetime):
         return ts
     return dt.datetime.fromisoformat(ts)
 
 
 def ts_lit(ts: str | dt.datetime) -> Column:
+    """A timestamp literal column for an instant."""
     return F.lit(instant(ts).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
@@ -40,10 +42,12 @@ def day_bounds(as_of: str | dt.datetime) -> tuple[Column, Column]:
 
 
 def minus_days(as_of: str | dt.datetime, days: int) -> Column:
+    """The instant ``days`` days before ``as_of``."""
     return ts_lit(instant(as_of) - dt.timedelta(days=days))
 
 
 def month_bounds(year: int, month: int) -> tuple[Column, Column]:
+    """Half-open [first instant, first instant of next month) of a UTC calendar month."""
     start = dt.datetime(year, month, 1)
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     return ts_lit(start), ts_lit(end)
@@ -56,8 +60,10 @@ def lookback_start(period: str, as_of: str | dt.datetime) -> Column:
 
 
 def bucket_unit(period: str) -> str:
+    """The date_trunc unit of a period's buckets: day, week or month."""
     return PERIODS.get(period, PERIODS["7d"])[1]
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(later) - F.unix_micros(earlier)

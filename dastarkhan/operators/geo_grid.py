@@ -43,10 +43,12 @@ def cell_size(level) -> Column:
 
 
 def n_cols(level) -> Column:
+    """Number of cell columns around the globe at ``level``."""
     return F.pow(F.lit(2.0), _lvl(level)).cast("int")
 
 
 def n_rows(level) -> Column:
+    """Number of cell rows from pole to pole at ``level``."""
     return F.greatest(F.lit(1), F.pow(F.lit(2.0), _lvl(level) - 1).cast("int"))
 
 
@@ -66,6 +68,7 @@ def _col(lng: Column, level) -> Column:
 
 
 def cell(lat: Column, lng: Column, level) -> tuple[Column, Column]:
+    """(row, col) of the level's cell holding a position."""
     clat, clng = canonical(lat, lng)
     return _row(clat, level), _col(clng, level)
 

@@ -30,6 +30,7 @@ SLICE_MICROS = 1_000_000
 
 
 def time_slice(ts: str, micros: int = SLICE_MICROS) -> Column:
+    """Index of the time slice of ``micros`` microseconds holding timestamp column ``ts``."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(micros)).cast("long")
 
 

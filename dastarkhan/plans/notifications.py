@@ -35,6 +35,7 @@ def _texts(kind: Column, order_id: Column) -> tuple[Column, Column]:
 
 
 def recipients(users: DataFrame) -> DataFrame:
+    """Users who can receive pushes: ``user_id, token``."""
     return users.filter(F.col("fcm_token").isNotNull()).select(F.col("id").alias("user_id"), F.col("fcm_token").alias("token"))
 
 

@@ -24,6 +24,7 @@ def commands(api_requests: DataFrame, method: str, route: str | tuple[str, ...])
 
 
 def is_role(role: str):
+    """The caller's role is ``role`` (false when the request is anonymous)."""
     return F.coalesce(F.col("actor_role") == role, F.lit(False))
 
 

@@ -93,6 +93,7 @@ DEFAULTS: dict[str, dict[str, object]] = {
 
 
 def struct_type(name: str) -> T.StructType:
+    """The declared schema of a table as a StructType."""
     return T._parse_datatype_string(SCHEMAS[name])
 
 

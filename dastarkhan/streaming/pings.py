@@ -19,6 +19,7 @@ from dastarkhan.streaming.runtime import ChangeLog, job_dir, run_available, star
 
 
 def failed_rules():
+    """Names of the position rules a ping breaks; empty when it is valid."""
     lat, lng = F.col("lat"), F.col("lng")
     return F.array_compact(
         F.array(
