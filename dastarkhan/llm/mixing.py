@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dastarkhan.llm.tables import shuffle_partitions
+from dastarkhan.llm.tables import shuffle_partitions, stored
 
 #: Copies that the unrolled inverse distribution covers per draw; higher rates are sums of several draws.
 RATE_PER_DRAW = 4.0
@@ -18,10 +18,13 @@ def source_rates(documents: DataFrame, source: str = "source", flatten: float =
     A source's target weight is its number of characters raised to ``flatten``, so small
     sources gain and large ones lose; the corpus as a whole keeps its size.
     """
-    sizes = documents.groupBy(F.col(source).alias("source")).agg((F.sum(F.coalesce(F.length("text"), F.lit(0))) + F.count("*")).alias("size"))
-    total = sizes.agg(F.sum("size").alias("all"), F.sum(F.pow("size", F.lit(flatten))).alias("weights"))
-    rate = F.pow("size", F.lit(flatten)) / F.col("weights") * F.col("all") / F.col("size")
-    return sizes.join(F.broadcast(total)).select("source", rate.alias("rate"))
+    size = F.sum(F.coalesce(F.length("text"), F.lit(0))) + F.count("*")
+    sizes = stored(documents.groupBy(F.col(source).alias("source")).agg(size.alias("size")), "source-sizes")
+    total = sizes.agg(F.sum("size").alias("size"), F.sum(F.pow("size", F.lit(flatten))).alias("weight")).first()
+    if not total["size"]:
+        return sizes.select("source", F.lit(1.0).alias("rate"))
+    rate = F.pow("size", F.lit(flatten)) / total["weight"] * total["size"] / F.col("size")
+    return sizes.select("source", rate.alias("rate"))
 
 
 def _uniform(seed: int, draw: Column, *key: str) -> Column:
@@ -48,18 +51,16 @@ def mix_sources(documents: DataFrame, rates: DataFrame, source: str = "source",
     ``rates`` (source, rate) holds the mean number of repetitions; a source without a rate
     has none of its rows left, and a NULL source matches a NULL rate row. The draw depends on the
     row's ``doc_id`` and text and the seed alone, so a rerun gives the same mix, and exact copies
-    under one id are drawn alike. The result adds ``copy``, from 0.
+    under one id are drawn alike. The result adds ``copy``, from 0, in
+    place of an input column of that name.
     """
-    known = rates.select(F.col("source").alias("_source"), F.col("rate").cast("double").alias("_rate"))
-    drawn = documents.join(F.broadcast(known), documents[source].eqNullSafe(known["_source"]))
-    draws = F.ceil(F.col("_rate") / RATE_PER_DRAW).cast("int")
-    each = F.col("_rate") / F.greatest(draws, F.lit(1))
-    counts = F.transform(
-        F.sequence(F.lit(1), F.greatest(draws, F.lit(1))), lambda k: _poisson(each, _uniform(seed, k, "doc_id", "text"))
-    )
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("id"), F.col(source).alias("source"))
+    rates = rates.select(F.col("source").alias("wanted"), F.col("rate").cast("double").alias("rate"))
+    drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("wanted")))
+    draws = F.greatest(F.ceil(F.col("rate") / RATE_PER_DRAW).cast("int"), F.lit(1))
+    counts = F.transform(F.sequence(F.lit(1), draws), lambda k: _poisson(F.col("rate") / draws, _uniform(seed, k, "id")))
     repeats = F.aggregate(counts, F.lit(0), lambda a, b: a + b)
-    copies = drawn.withColumn("_repeats", repeats).filter("_repeats > 0")
-    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)))
-    order = F.xxhash64("doc_id", "text", "copy", F.lit(seed))
-    mixed = copies.withColumn("_order", order).repartition(shuffle_partitions(documents.sparkSession), "_order").sortWithinPartitions("_order")
-    return mixed.select(*documents.columns, "copy")
+    copies = drawn.withColumn("repeats", repeats).filter("repeats > 0")
+    copies = copies.select("row", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("copy"), F.xxhash64("id", "copy", F.lit(seed)).alias("place"))
+    mixed = copies.repartition(shuffle_partitions(documents.sparkSession), "place").sortWithinPartitions("place")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in documents.columns if c.lower() != "copy"], "copy")
