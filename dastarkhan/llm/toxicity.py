@@ -21,8 +21,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 #: Labelled documents of each class that train the model, and the characters such a document may have.
 TRAIN_TOXIC, TRAIN_CLEAN, TRAIN_CHARS = 1500, 3000, 10_000
@@ -415,18 +416,16 @@ def training_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str],
     return texts, toxic
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``text``'s toxicity ``score`` from 0 to 1, and ``predicted`` (1 from a half on), for every row.
+def toxicity_score(spark: SparkSession, text: str, model: ToxicityModel) -> Column:
+    """The toxicity, from 0 to 1, of the texts in column ``text``; a half or more is toxic.
 
-    NULL and empty texts hold nothing toxic and get the lowest score. Only the text is read:
-    repeated rows and missing ids change nothing.
+    NULL and empty texts hold nothing toxic and get the lowest score. Nothing but the text is read.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         score = sent.value.scorer()
-        for frame in frames:
-            found = score(frame["text"].tolist())
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": found, "predicted": (found >= 0.5).astype("int32")})
+        for texts in batches:
+            yield pd.Series(score(texts.tolist()), dtype="float64")
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, predicted int")
+    return F.pandas_udf(run, "double", functionType=PandasUDFType.SCALAR_ITER)(text)

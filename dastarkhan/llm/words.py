@@ -1,6 +1,6 @@
 """Word and shingle hashes of whole batches of texts, computed with numpy on their UTF-8 bytes.
 
-A word is a run of bytes outside space and ``\\t \\n \\v \\f \\r``; A-Z count as a-z.
+A word is a run of bytes outside space and ``\\t \\n \\v \\f \\r``; A-Z count as a-z unless told apart.
 """
 
 from __future__ import annotations
@@ -8,8 +8,9 @@ from __future__ import annotations
 import numpy as np
 
 _RNG = np.random.Generator(np.random.PCG64(20240325))
-_BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]
+_CASED = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED = _CASED.copy()
+_FOLDED[65:91] = _CASED[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -44,29 +45,30 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hash, start and end byte of every word of ``data`` (uint8).
 
     A word's hash is a polynomial in its bytes: the difference of two running
     sums, shifted back to power 0. Texts beyond one block of powers are hashed
     word by word, with the same result.
     """
+    values = _CASED if cased else _FOLDED
     starts, ends = word_bounds(data)
     if len(data) <= _BLOCK:
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * _UP[: len(data)], out=sums[1:])
+        np.cumsum(values[data] * _UP[: len(data)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * _DOWN[starts]), starts, ends
     parts, first = [], 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + _BLOCK, "right")))
         piece = data[starts[first] : ends[last - 1]]
         if len(piece) <= _BLOCK:
-            parts.append(word_hashes(piece)[0])
+            parts.append(word_hashes(piece, cased)[0])
         else:
             total = 0
             for at in range(0, len(piece), _BLOCK):
                 part = piece[at : at + _BLOCK]
-                total += int((_BYTE[part] * _UP[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 2**64)
+                total += int((values[part] * _UP[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 2**64)
             parts.append(mix(np.array([total % 2**64], np.uint64)))
         first = last
     return np.concatenate(parts), starts, ends
