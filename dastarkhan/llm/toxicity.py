@@ -23,7 +23,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 #: Labelled documents of each class that train the model, and the characters such a document may have.
 TRAIN_TOXIC, TRAIN_CLEAN, TRAIN_CHARS = 1500, 3000, 10_000
@@ -428,4 +427,4 @@ def toxicity_score(spark: SparkSession, text: str, model: ToxicityModel) -> Colu
         for texts in batches:
             yield pd.Series(score(texts.tolist()), dtype="float64")
 
-    return F.pandas_udf(run, "double", functionType=PandasUDFType.SCALAR_ITER)(text)
+    return F.pandas_udf(run, "double")(text)
