@@ -88,6 +88,11 @@ def _features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands", "bits"])
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = overlap(a, b)
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
@@ -113,8 +118,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                     own.append(other)
                     continue
                 for one in own:
-                    common = overlap(one, other)
-                    if common and 100 * common >= percent * (len(one) + len(other) - common):
+                    if _similar(one, other, percent):
                         found.append((a, b))
                         break
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
@@ -143,15 +147,14 @@ def sum_or(columns: list[Column]) -> Column:
     return out
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, least: float, closest: int | None) -> DataFrame:
-    """Close pairs in one bucket that lie in different components.
+def _open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, dealt to blocks (key, i, j) of bounded size.
 
-    A bucket's largest component needs no comparison within itself; all its other members
-    are the queries. Queries and members are compared in blocks, so no task holds a large
-    bucket. With ``closest``, each query names only so many partners per block.
+    A bucket's largest component needs no comparison within itself; all its other members are
+    the queries. Every query meets every member in exactly one block.
     """
     known = members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "bits", F.coalesce("component", "doc_id").alias("component")
+        "key", "doc_id", "bits", "bands", F.coalesce("component", "doc_id").alias("component")
     )
     sizes = known.groupBy("key", "component").agg(F.count("*").alias("n"))
     sizes = (
@@ -174,29 +177,73 @@ def _open_pairs(members: DataFrame, components: DataFrame, least: float, closest
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("i", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("query_blocks")).cast("int"))
     )
-    columns = ["key", "i", "j", "doc_id", "component", "bits"]
-    blocks = base.select(*columns, F.lit(False).alias("query")).union(query.select(*columns, F.lit(True).alias("query")))
+    columns = ["key", "i", "j", "doc_id", "component", "bits", "bands"]
+    return base.select(*columns, F.lit(False).alias("query")).union(query.select(*columns, F.lit(True).alias("query")))
+
+
+def _close(group: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query row of a block, the rows of other components that look similar, and how similar.
+
+    A pair that shares several buckets counts only in that of its first common band.
+    """
+    asks = group["query"].to_numpy()
+    if asks.all() or not asks.any():
+        return
+    parts, key = group["component"].to_numpy(), group["key"].iloc[0]
+    bits = np.stack(group["bits"].to_numpy()).view(np.uint64).reshape(len(parts), LOW_BITS, -1)
+    bands = np.stack(group["bands"].to_numpy())
+    base = np.flatnonzero(~asks)
+    for q in np.flatnonzero(asks):
+        differ = np.bitwise_or.reduce(bits[base] ^ bits[q], axis=1)
+        like = estimate(MINIMA - np.bitwise_count(differ).sum(axis=1, dtype=np.int64))
+        hits = np.flatnonzero((like >= least) & (parts[base] != parts[q]))
+        common = bands[base[hits]] == bands[q]
+        hits = hits[bands[q][common.argmax(axis=1)] == key] if len(hits) else hits
+        if len(hits):
+            yield q, base[hits], like[hits]
+
+
+def _closest_pairs(blocks: DataFrame, least: float) -> DataFrame:
+    """Each query's few most similar partners per block."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame | None:
+        ids, pairs = group["doc_id"].to_numpy(), []
+        for q, rows, like in _close(group, least):
+            best = rows[np.argsort(-like, kind="stable")[:CLOSEST]]
+            pairs += [(min(ids[q], ids[r]), max(ids[q], ids[r])) for r in best]
+        return pd.DataFrame(sorted(set(pairs)), columns=["a", "b"]) if pairs else None
+
+    return each_group(blocks, ["key", "i", "j"], run, "a long, b long").distinct()
+
+
+def _remaining_links(blocks: DataFrame, texts: DataFrame, least: float, percent: int) -> DataFrame:
+    """All links that are still missing between components, found inside the blocks.
+
+    Only texts with a similar partner are sent there, and only links come out, one per query and
+    component: the pairs that fail are never written as rows.
+    """
+
+    def pick(group: pd.DataFrame) -> pd.DataFrame | None:
+        needed = np.zeros(len(group), bool)
+        for q, rows, _ in _close(group, least):
+            needed[q] = needed[rows] = True
+        return group[needed]
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame | None:
-        asks = group["query"].to_numpy()
-        if asks.all() or not asks.any():
-            return None
+    def link(group: pd.DataFrame) -> pd.DataFrame | None:
         ids, parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
-        bits = np.stack(group["bits"].to_numpy()).view(np.uint64).reshape(len(ids), LOW_BITS, -1)
-        found_a, found_b = [], []
-        base_ids, base_parts, base_bits = ids[~asks], parts[~asks], bits[~asks]
-        for q, part, own in zip(ids[asks], parts[asks], bits[asks]):
-            differ = np.bitwise_or.reduce(base_bits ^ own, axis=1)
-            like = estimate(MINIMA - np.bitwise_count(differ).sum(axis=1, dtype=np.int64))
-            hits = np.flatnonzero((like >= least) & (base_parts != part))
-            if closest and len(hits) > closest:
-                hits = hits[np.argpartition(-like[hits], closest)[:closest]]
-            found_a.append(np.full(len(hits), q))
-            found_b.append(base_ids[hits])
-        a, b = np.concatenate(found_a), np.concatenate(found_b)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    return each_group(blocks, ["key", "i", "j"], compare, "a long, b long").distinct()
+        sets = [shingle_set(t) for t in group["text"]]
+        found = []
+        for q, rows, like in _close(group, least):
+            tied: set[int] = set()
+            for r in rows[np.argsort(-like, kind="stable")]:
+                if parts[r] not in tied and _similar(sets[q], sets[r], percent):
+                    tied.add(parts[r])
+                    found.append((ids[q], ids[r]))
+        return pd.DataFrame(found, columns=["a", "b"]) if found else None
+
+    keys = ["key", "i", "j"]
+    picked = each_group(blocks, keys, pick, blocks.schema.simpleString()[len("struct<") : -1])
+    return each_group(picked.join(texts, "doc_id"), keys, link, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -223,18 +270,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     keys = single.select("doc_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     members = keys.join(shared.select("key", "first"), "key").distinct()
-    members = stored(members.join(single.select("doc_id", "bits").dropDuplicates(["doc_id"]), "doc_id"), "buckets")
+    members = stored(members.join(single.select("doc_id", "bits", "bands").dropDuplicates(["doc_id"]), "doc_id"), "buckets")
     candidates = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
 
     least = least_estimate(percent / 100)
     links = stored(_confirm(_first_pairs(members, least), candidates, percent), "confirmed")
     components = connected_components(links)
-    for closest in (CLOSEST, None):
-        more = stored(_confirm(_open_pairs(members, components, least, closest), candidates, percent), "confirmed")
-        if more.isEmpty():
-            continue
-        links = links.union(more)
-        components = connected_components(links)
+    links = links.union(stored(_confirm(_closest_pairs(_open_blocks(members, components), least), candidates, percent), "confirmed"))
+    components = connected_components(links)
+    more = stored(_remaining_links(_open_blocks(members, components), candidates, least, percent), "confirmed")
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     out = features.select("doc_id", "n_shingles").join(twins, "doc_id", "left")
     out = out.join(components.withColumnRenamed("id", "twin"), "twin", "left")
