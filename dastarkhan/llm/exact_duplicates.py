@@ -119,8 +119,9 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     bit = F.getbit(F.get("bitmap", F.floor(F.col("place") / 64).cast("int")), F.col("place") % 64)
     suspects = stored(rows.join(answers, ["sender", "owner"]).filter(bit == 1).select("doc_id", "sha", "sender", "row"), "suspects")
 
+    # Always a shuffle of both sides: the suspects grow with the corpus.
     ids = suspects.select(F.col("doc_id").alias("suspect")).distinct()
-    read = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
+    read = texts.join(ids.hint("merge"), F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
     plain = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     equal = read.groupBy(plain.alias("plain")).agg(F.count("*").alias("n")).filter("n > 1").select(F.sha2("plain", 256).alias("sha"))
     best = F.max(F.struct("doc_id", "sender", "row")).alias("best")

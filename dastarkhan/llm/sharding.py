@@ -36,9 +36,10 @@ def hilbert_index(dimensions: list[Column], bits: int) -> Column:
         return F.transform(axes, lambda x, k: x.bitwiseXOR(F.when(k == 0, first).when(k == i, own).otherwise(long(0))))
 
     def level(axes: Column, bit: Column) -> Column:
-        for i in range(n):
-            axes = _bound(axes, lambda a, i=i: turn(a, i, bit))
-        return axes
+        def turned(i: int, axes: Column) -> Column:
+            return _bound(axes, lambda a: turn(a, i, bit))
+
+        return reduce(lambda a, i: turned(i, a), range(n), axes)
 
     def rank(gray: Column) -> Column:
         lower = F.array(*[long(1 << b) for b in range(1, bits)]) if bits > 1 else F.array().cast("array<bigint>")

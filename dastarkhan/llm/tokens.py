@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 
 import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Characters of remembered words before the memory starts afresh.
-REMEMBERED_CHARS = 20_000_000
+#: Words and characters remembered before the memory starts afresh.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 8_000_000
+#: A mark after a letter is a token of its own, so it can stand apart.
+_MARK = re.compile(r"(?<=[a-z])[.,](?=[ \n])")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -19,7 +23,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    The tokenizer drops white space and splits at it, so the ids of a text are
+    The tokenizer folds case, drops white space and splits at it, so the ids of a text are
     those of its words in a row.
     """
 
@@ -33,17 +37,18 @@ class TextEncoder:
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The text's ids as uint32; NULL counts as empty."""
-        words = (text or "").replace("\n", " ").split(" ")
+        text = text or ""
+        if "<|" not in text:  # Upper-case letters tell a special token's name from the token.
+            text = _MARK.sub(r" \g<0>", text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
+        words = text.replace("\n", " ").split(" ")
         known = self.known
-        try:
-            return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
-        except KeyError:
-            pass
-        if self.chars > REMEMBERED_CHARS:
-            known.clear()
-            self.chars = 0
-        fresh = [w for w in dict.fromkeys(words) if w not in known]
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-            self.chars += len(word) + 20
+        fresh = [w for w in set(words) if w not in known]
+        if fresh:
+            if len(known) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
+                known.clear()
+                self.chars = 0
+                fresh = list(set(words))
+            for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+            self.chars += sum(map(len, fresh))
         return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,15 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that train the model, and the characters such a document may have.
-TRAIN_TOXIC, TRAIN_CLEAN, TRAIN_CHARS = 1500, 3000, 10_000
-LANDMARKS = 192
+TRAIN_TOXIC, TRAIN_CLEAN, TRAIN_CHARS = 1000, 2000, 10_000
+LANDMARKS = 160
 #: A skipped character multiplies a subsequence's weight by this; at most two are skipped.
 DECAY = 0.8
 SPAN = 5
 WORST_SENTENCE_ROUNDS = 6
 #: Landmarks whose weight is under this part of the largest are left out of the finished model.
 LEAST_WEIGHT = 0.02
-CACHED_WORDS, TEXTS_AT_ONCE = 300_000, 256
+#: In training, words less similar than this to every landmark count as unlike them all.
+LEAST_SIMILARITY = 0.05
+CACHED_WORDS, TEXTS_AT_ONCE = 150_000, 128
 
 _ENDS = re.compile(r"(?<=[.!?…])\s|\n")
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -143,184 +145,62 @@ class ToxicityModel:
         return score
 
 
-def _landmarks(documents: list[list[set[str]]], toxic: np.ndarray) -> list[str]:
+def _landmarks(words: list[str], flat: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> list[str]:
     """Words whose document frequency differs most between the classes, three quarters of them from toxic texts."""
-    counts = [Counter(), Counter()]
-    for parts, label in zip(documents, toxic):
-        counts[int(label)].update({_plain(w) for s in parts for w in s} - {""})
-    n = np.maximum(np.bincount(toxic.astype(int), minlength=2), 1)
-
-    def telling(word: str) -> float:
-        p = (counts[0][word] + counts[1][word] + 1) / (n.sum() + 2)
-        return float((counts[1][word] / n[1] - counts[0][word] / n[0]) / np.sqrt(p * (1 - p) * (1 / n[0] + 1 / n[1])))
-
-    ranked = sorted(((telling(w), w) for w in counts[0].keys() | counts[1].keys()), reverse=True)
-    words = [w for _, w in ranked]
-    many = LANDMARKS * 3 // 4
-    return list(dict.fromkeys(words[:many] + words[many:][-(LANDMARKS - many) :]))
-
-
-def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
-    inside = np.ones(len(y), bool)
-    for _ in range(30):
-        a = x[inside] * cost[inside, None]
-        w = np.linalg.solve(ridge + a.T @ x[inside], a.T @ y[inside])
-        now = y * (x @ w) < 1
-        if (now == inside).all():
-            break
-        inside = now
-    return w[:-1]
-
-
-def fit(texts: list[str | None], labels: list[int]) -> ToxicityModel:
-    """A model from labelled texts. Without examples of both classes every score is 0."""
-    toxic = np.array(labels, bool)
-    documents = [sentences(t) for t in texts]
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(None, np.zeros(0), 0.0, -30.0 if not toxic.any() else 30.0)
-    kernel = WordKernel(_landmarks(documents, toxic))
     number: dict[str, int] = {}
-    flat = np.array([number.setdefault(w, len(number)) for parts in documents for s in parts for w in s])
-    ends = np.cumsum([len(s) for parts in documents for s in parts])
-    owner = np.repeat(np.arange(len(documents)), [len(parts) for parts in documents])
-    similar = kernel(list(number))
-    values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
-    values = np.maximum(values, 1e-3)
-    nystroem = vectors / np.sqrt(values) @ vectors.T
-    y = np.where(toxic, 1.0, -1.0)
-    cost = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()) * len(y)
-
-    leaning = np.zeros(len(kernel.landmarks))
-    leaning[: LANDMARKS * 3 // 4] = 1.0
-    weights = leaning
-    for _ in range(WORST_SENTENCE_ROUNDS):
-        sums = np.add.reduceat((similar @ weights)[flat], ends - np.diff(ends, prepend=0))
-        order = np.lexsort((sums, owner))
-        worst = order[np.flatnonzero(np.diff(owner[order], append=len(documents)))]
-        chosen = np.zeros((len(documents), len(weights)))
-        for i, s in zip(owner[worst], worst):
-            chosen[i] = similar[flat[ends[s - 1] if s else 0 : ends[s]]].sum(axis=0)
-        weights = nystroem @ _svm(chosen @ nystroem, y, cost)
-    keep = np.flatnonzero(np.abs(weights) >= LEAST_WEIGHT * np.abs(weights).max())
-    scale, shift = _calibrate(chosen[:, keep] @ weights[keep], toxic)
-    return ToxicityModel(WordKernel([kernel.landmarks[i] for i in keep]), weights[keep].astype(np.float32), scale, shift)
-
-
-def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
-    inside = np.ones(len(y), bool)
-    for _ in range(30):
-        a = x[inside] * cost[inside, None]
-        w = np.linalg.solve(ridge + a.T @ x[inside], a.T @ y[inside])
-        now = y * (x @ w) < 1
-        if (now == inside).all():
-            break
-        inside = now
-    return w[:-1]
+    plain = np.array([number.setdefault(_plain(w), len(number)) for w in words])
+    owner, word = np.divmod(np.unique(document * np.int64(len(number)) + plain[flat]), len(number))
+    bad, all_ = (np.bincount(word, weights, len(number)) for weights in (toxic[owner].astype(float), None))
+    n_bad, n_good = toxic.sum(), (~toxic).sum()
+    p = (all_ + 1) / (len(toxic) + 2)
+    telling = (bad / n_bad - (all_ - bad) / n_good) / np.sqrt(p * (1 - p))
+    ranked = [w for w in np.array(list(number), dtype=object)[np.argsort(-telling, kind="stable")] if w]
+    many = LANDMARKS * 3 // 4
+    return ranked[:many] + ranked[many:][-(LANDMARKS - many) :]
 
 
 def fit(texts: list[str | None], labels: list[int]) -> ToxicityModel:
-    """A model from labelled texts. Without examples of both classes every score is 0."""
+    """A model from labelled texts. With examples of one class only, every text gets that class."""
     toxic = np.array(labels, bool)
-    documents = [sentences(t) for t in texts]
     if not toxic.any() or toxic.all():
-        return ToxicityModel(None, np.zeros(0), 0.0, -30.0 if not toxic.any() else 30.0)
-    kernel = WordKernel(_landmarks(documents, toxic))
+        return ToxicityModel(None, np.zeros(0), 0.0, 30.0 if toxic.any() else -30.0)
     number: dict[str, int] = {}
-    flat = np.array([number.setdefault(w, len(number)) for parts in documents for s in parts for w in s])
-    ends = np.cumsum([len(s) for parts in documents for s in parts])
-    owner = np.repeat(np.arange(len(documents)), [len(parts) for parts in documents])
-    similar = kernel(list(number))
-    values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
-    values = np.maximum(values, 1e-3)
-    nystroem = vectors / np.sqrt(values) @ vectors.T
-    y = np.where(toxic, 1.0, -1.0)
-    cost = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()) * len(y)
-
-    leaning = np.zeros(len(kernel.landmarks))
-    leaning[: LANDMARKS * 3 // 4] = 1.0
-    weights = leaning
-    for _ in range(WORST_SENTENCE_ROUNDS):
-        sums = np.add.reduceat((similar @ weights)[flat], ends - np.diff(ends, prepend=0))
-        order = np.lexsort((sums, owner))
-        worst = order[np.flatnonzero(np.diff(owner[order], append=len(documents)))]
-        chosen = np.zeros((len(documents), len(weights)))
-        for i, s in zip(owner[worst], worst):
-            chosen[i] = similar[flat[ends[s - 1] if s else 0 : ends[s]]].sum(axis=0)
-        weights = nystroem @ _svm(chosen @ nystroem, y, cost)
-    keep = np.flatnonzero(np.abs(weights) >= LEAST_WEIGHT * np.abs(weights).max())
-    kernel, weights = WordKernel([kernel.landmarks[i] for i in keep]), weights[keep]
-    names = list(number)
-    hidden = [
-        (kernel([_with_a_letter_more(names[n]) for n in flat[ends[s - 1] if s else 0 : ends[s]]]) @ weights).sum()
-        for i, s in zip(owner[worst], worst)
-        if toxic[i]
-    ]
-    margins = np.concatenate([chosen[:, keep] @ weights, hidden])
-    scale, shift = _calibrate(margins, np.concatenate([toxic, np.ones(len(hidden), bool)]))
-    return ToxicityModel(kernel, weights.astype(np.float32), scale, shift)
+    found, sizes, counts = array("i"), array("i"), array("i")
+    for text in texts:
+        parts = sentences(text)
+        counts.append(len(parts))
+        for s in parts:
+            sizes.append(len(s))
+            found.extend(number.setdefault(w, len(number)) for w in sorted(s))
+    if not found:
+        return ToxicityModel(None, np.zeros(0), 0.0, -30.0)
+    flat, ends = np.array(found), np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    words = list(number)
+    kernel = WordKernel(_landmarks(words, flat, np.repeat(owner, sizes), toxic))
+
+    # Words that resemble no landmark share the first, empty row.
+    row, rows = np.zeros(len(words), np.int64), [np.zeros((1, len(kernel.landmarks)), np.float32)]
+    for at in range(0, len(words), 20_000):
+        part = kernel(words[at : at + 20_000])
+        near = np.flatnonzero(part.max(axis=1) >= LEAST_SIMILARITY)
+        row[at + near] = sum(map(len, rows)) + np.arange(len(near))
+        rows.append(part[near])
+    similar, flat = np.concatenate(rows), row[flat]
 
-
-def _with_a_letter_more(word: str) -> str:
-    """The word with a letter put into its middle, as people do to get past word lists."""
-    middle = len(word) // 2
-    return word[:middle] + "abcdefghijklmnopqrstuvwxyz"[7 * len(word) % 26] + word[middle:]
-
-
-def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
-    inside = np.ones(len(y), bool)
-    for _ in range(30):
-        a = x[inside] * cost[inside, None]
-        w = np.linalg.solve(ridge + a.T @ x[inside], a.T @ y[inside])
-        now = y * (x @ w) < 1
-        if (now == inside).all():
-            break
-        inside = now
-    return w[:-1]
-
-
-def fit(texts: list[str | None], labels: list[int]) -> ToxicityModel:
-    """A model from labelled texts. Without examples of both classes every score is 0."""
-    toxic = np.array(labels, bool)
-    documents = [sentences(t) for t in texts]
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(None, np.zeros(0), 0.0, -30.0 if not toxic.any() else 30.0)
-    kernel = WordKernel(_landmarks(documents, toxic))
-    number: dict[str, int] = {}
-    flat = np.array([number.setdefault(w, len(number)) for parts in documents for s in parts for w in s])
-    ends = np.cumsum([len(s) for parts in documents for s in parts])
-    owner = np.repeat(np.arange(len(documents)), [len(parts) for parts in documents])
-    similar = kernel(list(number))
     values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
-    values = np.maximum(values, 1e-3)
-    nystroem = vectors / np.sqrt(values) @ vectors.T
+    nystroem = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     y = np.where(toxic, 1.0, -1.0)
     cost = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()) * len(y)
-
-    leaning = np.zeros(len(kernel.landmarks))
-    leaning[: LANDMARKS * 3 // 4] = 1.0
-    weights = leaning
+    weights = np.zeros(len(kernel.landmarks))
+    weights[: LANDMARKS * 3 // 4] = 1.0
     for _ in range(WORST_SENTENCE_ROUNDS):
-        sums = np.add.reduceat((similar @ weights)[flat], ends - np.diff(ends, prepend=0))
+        sums = np.add.reduceat((similar @ weights)[flat], ends - sizes)
         order = np.lexsort((sums, owner))
-        worst = order[np.flatnonzero(np.diff(owner[order], append=len(documents)))]
-        chosen = np.zeros((len(documents), len(weights)))
+        worst = order[np.flatnonzero(np.diff(owner[order], append=len(texts)))]
+        chosen = np.zeros((len(texts), len(weights)))
         for i, s in zip(owner[worst], worst):
-            chosen[i] = similar[flat[ends[s - 1] if s else 0 : ends[s]]].sum(axis=0)
+            chosen[i] = similar[flat[ends[s] - sizes[s] : ends[s]]].sum(axis=0)
         weights = nystroem @ _svm(chosen @ nystroem, y, cost)
     keep = np.flatnonzero(np.abs(weights) >= LEAST_WEIGHT * np.abs(weights).max())
     scale, shift = _calibrate(chosen[:, keep] @ weights[keep], toxic)
@@ -344,41 +224,6 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w[:-1]
 
 
-def fit(texts: list[str | None], labels: list[int]) -> ToxicityModel:
-    """A model from labelled texts. Without examples of both classes every score is 0."""
-    toxic = np.array(labels, bool)
-    documents = [sentences(t) for t in texts]
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(None, np.zeros(0), 0.0, -30.0 if not toxic.any() else 30.0)
-    kernel = WordKernel(_landmarks(documents, toxic))
-    number: dict[str, int] = {}
-    flat = np.array([number.setdefault(w, len(number)) for parts in documents for s in parts for w in s])
-    ends = np.cumsum([len(s) for parts in documents for s in parts])
-    owner = np.repeat(np.arange(len(documents)), [len(parts) for parts in documents])
-    similar = kernel(list(number))
-    values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
-    values = np.maximum(values, 1e-3)
-    nystroem = vectors / np.sqrt(values) @ vectors.T
-    y = np.where(toxic, 1.0, -1.0)
-    cost = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()) * len(y)
-
-    leaning = np.zeros(len(kernel.landmarks))
-    leaning[: LANDMARKS * 3 // 4] = 1.0
-    weights = leaning
-    for _ in range(WORST_SENTENCE_ROUNDS):
-        scores = similar @ weights
-        chosen = np.zeros((len(documents), len(weights)))
-        for i, parts in enumerate(documents):
-            numbers = [[number[w] for w in s] for s in parts]
-            if numbers:
-                chosen[i] = similar[max(numbers, key=lambda n: scores[n].sum())].sum(axis=0)
-        plane = _svm(chosen @ nystroem, y, cost)
-        weights = nystroem @ plane
-    margins = chosen @ weights
-    scale, shift = _calibrate(margins, toxic)
-    return ToxicityModel(kernel, weights.astype(np.float32), scale, shift)
-
-
 def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Logistic curve through the training margins, its targets drawn in from 0 and 1."""
     target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
