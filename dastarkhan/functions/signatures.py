@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,9 +30,13 @@ KASPI_SIGNED_FIELDS = ("merchant_id", "payment_id", "order_id", "amount", "times
 
 def _field_text(body: Column, v: Column, field: str) -> Column:
     """A body field as JavaScript would interpolate it: text as written, 'null', or 'undefined' when absent."""
+    text = F.get_json_object(body, "$." + field)
+    # A fraction loses its last zeros when parsed, so its digits are taken from the body.
+    written = F.regexp_extract(body, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    text = F.when(~J.is_string(v, field) & text.rlike("[.eE]") & (written != ""), written).otherwise(text)
     return (
         F.when(J.is_null(v, field), F.lit("null"))
-        .when(J.present(v, field), F.get_json_object(body, "$." + field))
+        .when(J.present(v, field), text)
         .otherwise(F.lit("undefined"))
     )
 
@@ -48,12 +53,14 @@ def compact_json(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        obj = json.loads(text)
+        # Fractions are marked and later unquoted, so that they stay as written.
+        obj = json.loads(text, parse_float=lambda number: "\0" + number)
     except ValueError:
         return None
     if not isinstance(obj, dict):
         return None
-    return json.dumps(obj, separators=(",", ":"), ensure_ascii=False)
+    compact = json.dumps(obj, separators=(",", ":"), ensure_ascii=False)
+    return re.sub(r'"\\u0000([-0-9.eE+]+)"', r"\1", compact)
 
 
 def hmac_sha256_hex(key: str, message: str) -> str:

@@ -105,7 +105,7 @@ def nearest_dishes(spark: SparkSession, source, limit: int = PAGE) -> DataFrame:
     cooks = t.app_users.select(F.col("id").alias("cook_id"), F.col("lat").cast("double").alias("c_lat"), F.col("lng").cast("double").alias("c_lng"))
     dishes = dishes.join(cooks, "cook_id", "inner").repartition(n, "dish_id")
     wild = F.col("_lterm").contains("%") | F.col("_lterm").contains("_")
-    pattern = F.concat(F.lit("%"), F.col("_lterm"), F.lit("%"))
+    pattern = F.concat(F.lit("%"), F.replace(F.col("_lterm"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
 
     def hit(text: str) -> Column:
         return F.coalesce(F.when(wild, F.like(F.col(text), pattern)).otherwise(F.col(text).contains(F.col("_lterm"))), F.lit(False))

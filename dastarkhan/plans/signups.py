@@ -70,7 +70,7 @@ def signups(t, admin_phones: Sequence[str] = (), code_check: str = "logged") ->
     admin_ok = (F.col("channel") == "sms") & (role == "admin") & key.isin(*admin_phones) if admin_phones else F.lit(False)
     valid = (
         J.is_object(v)
-        & F.coalesce(F.trim(raw).rlike(phones.RAW_PHONE_PATTERN), F.lit(False))
+        & F.coalesce(strip(raw).rlike(phones.RAW_PHONE_PATTERN), F.lit(False))
         & J.is_string(v, "name") & F.coalesce(F.length(strip(J.text(v, "name"))) > 0, F.lit(False))
         & F.coalesce(role.isin(*SIGNUP_ROLES) | admin_ok, F.lit(False))
     )
@@ -85,7 +85,7 @@ def signups(t, admin_phones: Sequence[str] = (), code_check: str = "logged") ->
 
 def _register(t, admin_phones: Sequence[str] = (), code_check: str = "logged") -> DataFrame:
     s = signups(t, admin_phones, code_check)
-    held = t.app_users.select(F.col("phone").alias("phone_key"), F.col("id").alias("_held_by"), F.col("is_active").alias("_active"))
+    held = t.app_users.select(phones.normalize(F.col("phone")).alias("phone_key"), F.col("id").alias("_held_by"), F.col("is_active").alias("_active"))
     held = held.groupBy("phone_key").agg(F.min_by(F.struct("_held_by", "_active"), "_held_by").alias("_h")).select(
         "phone_key", "_h._held_by", "_h._active"
     )
@@ -133,11 +133,11 @@ def _phone_changes(t, code_check: str = "logged") -> DataFrame:
     c = c.select(
         "request_id", "received_at", F.col("actor_id").alias("user_id"), phones.normalize(raw).alias("phone_key"),
         J.text(v, "code").alias("code"),
-        F.coalesce(J.is_object(v) & F.trim(raw).rlike(phones.RAW_PHONE_PATTERN), F.lit(False)).alias("_valid"),
+        F.coalesce(J.is_object(v) & strip(raw).rlike(phones.RAW_PHONE_PATTERN), F.lit(False)).alias("_valid"),
     )
     c = c.join(t.app_users.select(F.col("id").alias("user_id"), F.lit(True).alias("_exists")), "user_id", "left")
     c = c.join(_verified(c, t, code_check), "request_id", "left")
-    held = t.app_users.select(F.col("phone").alias("phone_key")).distinct().withColumn("_held", F.lit(True))
+    held = t.app_users.select(phones.normalize(F.col("phone")).alias("phone_key")).distinct().withColumn("_held", F.lit(True))
     c = c.join(held, "phone_key", "left")
     ok = F.col("_valid") & F.col("_exists").isNotNull() & F.coalesce(F.col("_verified"), F.lit(False)) & F.col("_held").isNull()
     c = c.withColumn("_ok", ok)
