@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dastarkhan.llm.tables import stored
-from dastarkhan.llm.tokens import TextEncoder
+from dastarkhan.llm.tokens import encoder
 
 LEVELS = 128
 #: Weight of the shortest level in the fit; short documents fill gaps easily, so missing them costs little.
@@ -172,7 +172,7 @@ def _pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
     """Tokenized pieces with the writing task and the piece's rank among that task's pieces of its length."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = TextEncoder(tokenizer)
+        encode = encoder(tokenizer)
         task = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for frame in frames:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dastarkhan.llm.tables import shuffle_partitions
-from dastarkhan.llm.tokens import TextEncoder
+from dastarkhan.llm.tokens import encoder
 
 #: Tokens after which a shard is closed at the next document's end.
 SHARD_TOKENS = 2_000_000
@@ -117,7 +117,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer), TaskContext.get().partitionId()
         held: list[np.ndarray] = []
         ids: list[int | None] = []
         shard = size = 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cache
 
 import numpy as np
 
@@ -52,3 +53,9 @@ class TextEncoder:
                 known[word] = array("I", found.ids).tobytes()
             self.chars += sum(map(len, fresh))
         return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+
+
+@cache
+def encoder(path: str) -> TextEncoder:
+    """The process's encoder for a vocabulary: tasks of one worker share what it has read and remembered."""
+    return TextEncoder(path)
