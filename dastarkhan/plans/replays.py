@@ -20,11 +20,10 @@ from dastarkhan.functions import json as J
 from dastarkhan.functions.signatures import signature_valid
 from dastarkhan.functions.text import is_http_url
 from dastarkhan.operators.keyed_fold import fold_sessions
-from dastarkhan.plans.lifecycle import FINAL_STATUSES, STATUSES
-from dastarkhan.plans.payments import ANY_PROVIDER_STATUSES, NEW_PAYMENT_ID_BASE, _lookup, callbacks
+from dastarkhan.plans.lifecycle import CLIENT_MOVES, COOK_MOVES, COURIER_MOVES, FINAL_STATUSES, STATUSES
+from dastarkhan.plans.payments import NEW_PAYMENT_ID_BASE, callbacks, provider_status
 from dastarkhan.sources.requests import commands
 from dastarkhan.sources.tables import tables
-from dastarkhan.streaming.orders import accepts
 
 ORDER_ROUTES = {
     ("PATCH", "/api/orders/:id/status"): "status",
@@ -36,6 +35,23 @@ ORDER_ROUTES = {
 }
 
 
+def accepts(route: str, role, actor, cook_id, current: str, to, est_ok: bool) -> bool:
+    """Whether one status command is accepted when the order is in ``current``."""
+    if not isinstance(to, str):
+        return False
+    if route == "cook":
+        return role == "cook" and actor is not None and actor == cook_id and (current, to) in COOK_MOVES and est_ok
+    if role == "client":
+        return (current, to) in CLIENT_MOVES
+    if role == "cook":
+        return (current, to) in COOK_MOVES
+    if role == "courier":
+        return (current, to) in COURIER_MOVES
+    if role == "admin":
+        return to in STATUSES
+    return False
+
+
 def _none(x):
     return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
 
@@ -178,7 +194,7 @@ def payment_events(t) -> DataFrame:
         F.lit(1).alias("rank"), F.col("received_at").alias("at"), F.col("callback_id").alias("source_id"),
         F.lit("callback").alias("kind"), "order_id", F.lit(None).cast("bigint").alias("payment_id"),
         (F.col("parsed") & signature_valid(F.col("provider"), F.col("body"), F.col("signature"))).alias("body_ok"),
-        _lookup(ANY_PROVIDER_STATUSES, F.col("raw_status")).alias("status"),
+        provider_status().alias("status"),
         F.lit(None).cast("bigint").alias("actor_id"), F.lit(None).cast("string").alias("actor_role"),
     )
     refunds = commands(t.api_requests, "POST", "/api/payments/:id/refund").select(

@@ -1,9 +1,9 @@
 """Order event consumer as a stream: route, parse, drop redeliveries and emit push notifications.
 
-Redelivered copies carry the same ``event_id`` and ``ts``; they are dropped
-with ``dropDuplicatesWithinWatermark``, whose state only spans the watermark
-delay (longer than the latest arrival the journal shows).  Each micro-batch
-writes its notifications and its rejects to per-batch folders, rewritten on
+Redelivered copies carry the same ``event_id``.  The ids seen are kept in the
+state store without a time limit, so an event counts once however late it or
+its copies arrive; a long-lived stream should use the RocksDB state store,
+which keeps them on disk.  Each micro-batch writes its notifications and its rejects to per-batch folders, rewritten on
 retry, so output is exactly once across restarts.
 """
 
@@ -20,7 +20,6 @@ from dastarkhan.plans.quality import NOTIFY_KEY, ORDERS_KEY
 from dastarkhan.sources.tables import tables
 from dastarkhan.streaming.runtime import exists, job_dir, run_available, start, stream_table
 
-LATENESS = "6 hours"
 OUTBOX_SCHEMA = "event_id bigint, user_id bigint, token string, kind string, order_id bigint, title string, body string"
 
 
@@ -38,8 +37,7 @@ def order_event_consumer(
         rejects.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch={batch_id}"))
         event_notifications(routed, users).write.mode("overwrite").parquet(os.path.join(out, "outbox", f"batch={batch_id}"))
 
-    events = stream_table(spark, source, "order_events", files_per_trigger)
-    events = events.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    events = stream_table(spark, source, "order_events", files_per_trigger).dropDuplicates(["event_id"])
     run_available(start(events, os.path.join(out, "_checkpoint"), sink=each_batch))
     outbox = os.path.join(out, "outbox")
     if not exists(spark, outbox):

@@ -1,113 +1,43 @@
-"""Order status commands as a stream, with per-order state kept across micro-batches.
+"""Order status commands as a stream, with the batch replay's result for any arrival order.
 
-Commands arrive in journal order.  Each is joined to the order snapshot (a
-stream-static join), grouped by order and applied with
-``applyInPandasWithState``: the state is the order's current status, courier,
-estimate and last update, seeded from the snapshot on the order's first
-command.  The rules are the same ones the batch replay compiles into its
-transition vectors (``plans.lifecycle``), applied one command at a time.
-Every micro-batch's changed order states are appended to a change log.
+Whether a command is accepted depends on the commands before it, and a late
+command may belong before some already seen.  So the commands are kept by order
+(``KeyHistory``), and each micro-batch replays the orders it touches from the
+snapshot with the batch job's rules.  The new states of those orders are
+appended to a change log.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dastarkhan.functions import json as J
-from dastarkhan.plans.lifecycle import CLIENT_MOVES, COOK_MOVES, COURIER_MOVES, STATUSES
+from dastarkhan.plans.lifecycle import final_status_changes
 from dastarkhan.sources.tables import tables
-from dastarkhan.streaming.runtime import ChangeLog, job_dir, run_available, start, stream_table
+from dastarkhan.streaming.runtime import ChangeLog, KeyHistory, job_dir, run_available, start, stream_table
 
-ROUTES = {"/api/orders/:id/status": "generic", "/api/cook/orders/:id/status": "cook"}
-STATE_SCHEMA = "known boolean, status string, courier_id long, estimated_time int, updated_at timestamp, cook_id long, touched boolean"
+ROUTES = ("/api/orders/:id/status", "/api/cook/orders/:id/status")
 OUT_SCHEMA = "order_id long, status string, courier_id long, estimated_time int, updated_at timestamp"
 
 
-def accepts(route: str, role, actor, cook_id, current: str, to, est_ok: bool) -> bool:
-    """Whether one status command is accepted when the order is in ``current``."""
-    if not isinstance(to, str):
-        return False
-    if route == "cook":
-        return role == "cook" and actor is not None and actor == cook_id and (current, to) in COOK_MOVES and est_ok
-    if role == "client":
-        return (current, to) in CLIENT_MOVES
-    if role == "cook":
-        return (current, to) in COOK_MOVES
-    if role == "courier":
-        return (current, to) in COURIER_MOVES
-    if role == "admin":
-        return to in STATUSES
-    return False
-
-
-def _none(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) or x is pd.NaT else x
-
-
-def _apply(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    parts = [f for f in frames if len(f)]
-    if not parts:
-        return
-    rows = pd.concat(parts).sort_values(["received_at", "request_id"])
-    if state.exists:
-        known, status, courier, est, updated, cook_id, touched = state.get
-    else:
-        first = rows.iloc[0]
-        known = bool(_none(first["snap_status"]) in STATUSES)
-        status, courier = _none(first["snap_status"]), _none(first["snap_courier"])
-        est, updated, cook_id, touched = _none(first["snap_est"]), None, _none(first["snap_cook"]), False
-    for r in rows.itertuples(index=False):
-        if not known or not r.body_ok:
-            continue
-        est_ok = (not r.has_est) or bool(r.est_ok)
-        role, actor = _none(r.actor_role), _none(r.actor_id)
-        if accepts(r.route, role, actor, cook_id, status, _none(r.to), est_ok):
-            if r.route == "generic" and role == "courier" and r.to == "picked_up":
-                courier = actor
-            if r.route == "cook" and r.has_est:
-                est = int(r.estimated_minutes)
-            status, updated, touched = r.to, r.received_at, True
-    state.update((known, status, None if courier is None else int(courier), None if est is None else int(est), updated, None if cook_id is None else int(cook_id), touched))
-    if touched:
-        yield pd.DataFrame([{"order_id": key[0], "status": status, "courier_id": courier, "estimated_time": est, "updated_at": updated}])
-
-
-def status_command_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
-    """Status commands as a stream, each with the body checks and the order's snapshot fields."""
-    r = stream_table(spark, source, "api_requests", files_per_trigger)
-    r = r.filter((F.col("method") == "PATCH") & F.col("route").isin(*ROUTES))
-    v = J.parse("body")
-    route = F.when(F.col("route") == "/api/cook/orders/:id/status", "cook").otherwise("generic")
-    c = r.select(
-        "request_id", "received_at", "actor_id", "actor_role", route.alias("route"), F.col("target_id").alias("order_id"),
-        (J.is_object(v) & J.is_string(v, "status")).alias("body_ok"), J.text(v, "status").alias("to"),
-        J.present(v, "estimated_minutes").alias("has_est"),
-        (J.is_int(v, "estimated_minutes") & F.coalesce(J.get(v, "estimated_minutes", "bigint").between(1, 180), F.lit(False))).alias("est_ok"),
-        J.get(v, "estimated_minutes", "int").alias("estimated_minutes"),
-    ).filter(F.col("order_id").isNotNull())
-    snap = tables(spark, source).food_orders.select(
-        F.col("id").alias("order_id"), F.col("status").alias("snap_status"), F.col("courier_id").alias("snap_courier"),
-        F.col("estimated_time").alias("snap_est"), F.col("cook_id").alias("snap_cook"),
-    )
-    return c.join(snap, "order_id", "left")
-
-
 def stream_order_status(
     spark: SparkSession, source: str, output: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Replay status commands as a stream; return each moved order's final status, courier, estimate and update time."""
     out = job_dir(spark, "order-status", output)
     log = ChangeLog(os.path.join(out, "order_states"), ["order_id"])
-    commands = status_command_stream(spark, source, files_per_trigger)
-    states = commands.groupBy("order_id").applyInPandasWithState(
-        _apply, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-    run_available(start(states, os.path.join(out, "_checkpoint"), sink=log.append, mode="update"))
+    history = KeyHistory(os.path.join(out, "commands"), "target_id")
+    snapshot = tables(spark, source)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        commands = history.add(batch, batch_id)
+        log.append(final_status_changes(spark, snapshot.with_tables(api_requests=commands)), batch_id)
+
+    requests = stream_table(spark, source, "api_requests", files_per_trigger)
+    commands = requests.filter((F.col("method") == "PATCH") & F.col("route").isin(*ROUTES) & F.col("target_id").isNotNull())
+    run_available(start(commands, os.path.join(out, "_checkpoint"), sink=each_batch))
     return log.latest(spark, OUT_SCHEMA)

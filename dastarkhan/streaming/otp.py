@@ -1,61 +1,22 @@
-"""The one-time-code log as a stream, with per-phone state that expires in event time.
+"""The one-time-code log as a stream, with the batch audit's verdicts for any arrival order.
 
-Each phone key's state (send window, block, live code and tries) lives in the
-state store between micro-batches and is dropped once the watermark passes an
-hour after the key's last event, when every limit it could hold has lapsed.
-The rules are ``plans.audits.OtpRules``, the same the batch audit uses.
+Events are kept by phone (``KeyHistory``), and each micro-batch classifies the
+phones it touches anew, so a late event also corrects the verdicts after it.
+Malformed numbers have no state: their events are classified once, as they come.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from dastarkhan.functions import phones
-from dastarkhan.plans.audits import SEND_WINDOW_S, OtpRules, _micros
-from dastarkhan.streaming.runtime import exists, job_dir, run_available, start, stream_table
+from dastarkhan.plans.audits import classified_codes
+from dastarkhan.streaming.runtime import ChangeLog, KeyHistory, exists, job_dir, run_available, start, stream_table
 
-STATE_SCHEMA = "window_start long, count int, block_end long, code string, code_end long, tries int, last_ts long"
 OUT_SCHEMA = "seq long, phone_key string, kind string, verdict string, sends_left int, attempts_left int"
-WATERMARK = "1 hour"
-
-
-def _none(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) else x
-
-
-def _classify(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rules = OtpRules()
-    last = None
-    if state.exists:
-        ws, count, block_end, code, code_end, tries, last = state.get
-        rules.window_start, rules.count, rules.block_end = ws, count, block_end
-        rules.code, rules.code_end, rules.tries = code, code_end, tries
-    out = []
-    parts = [f for f in frames if len(f)]
-    if not parts:
-        return
-    rows = pd.concat(parts).sort_values(["ts", "seq"])
-    for r in rows.itertuples(index=False):
-        t = _micros(r.ts)
-        d = _none(r.code_digest)
-        res = rules.send(t, d) if r.kind == "send" else rules.verify(t, d) if r.kind == "verify" else {"verdict": None}
-        out.append(
-            {"seq": r.seq, "phone_key": key[0], "kind": r.kind, "verdict": res["verdict"],
-             "sends_left": res.get("sends_left"), "attempts_left": res.get("attempts_left")}
-        )
-        last = t if last is None else max(last, t)
-    state.update((rules.window_start, rules.count, rules.block_end, rules.code, rules.code_end, rules.tries, last))
-    state.setTimeoutTimestamp(last // 1000 + SEND_WINDOW_S * 1000)
-    yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in OUT_SCHEMA.split(", ")])
 
 
 def stream_otp_audit(
@@ -63,13 +24,18 @@ def stream_otp_audit(
 ) -> DataFrame:
     """Classify every send and check of the one-time-code log as a stream; return all verdicts."""
     out = job_dir(spark, "otp-audit", output)
-    events = stream_table(spark, source, "otp_events", files_per_trigger).withWatermark("ts", WATERMARK)
-    events = events.withColumn("phone_key", phones.key(F.col("phone")))
-    verdicts = events.groupBy("phone_key").applyInPandasWithState(
-        _classify, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    path = os.path.join(out, "verdicts")
-    run_available(start(verdicts, os.path.join(out, "_checkpoint"), path=path))
-    if not exists(spark, path):
+    log = ChangeLog(os.path.join(out, "verdicts"), ["phone_key"])
+    malformed = ChangeLog(os.path.join(out, "malformed"), ["seq"])
+    history = KeyHistory(os.path.join(out, "events"), "phone_key")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        invalid = F.col("phone_key") == phones.INVALID
+        malformed.append(classified_codes(batch.filter(invalid)), batch_id)
+        log.append(classified_codes(history.add(batch.filter(~invalid), batch_id)), batch_id)
+
+    events = stream_table(spark, source, "otp_events", files_per_trigger).withColumn("phone_key", phones.key(F.col("phone")))
+    run_available(start(events, os.path.join(out, "_checkpoint"), sink=each_batch))
+    if not exists(spark, log.path):
         return spark.createDataFrame([], OUT_SCHEMA)
-    return spark.read.schema(OUT_SCHEMA).parquet(path)
+    columns = [c.split(" ")[0] for c in OUT_SCHEMA.split(", ")]
+    return log.newest_rows(spark, OUT_SCHEMA).select(*columns).union(spark.read.schema(OUT_SCHEMA).parquet(malformed.path).select(*columns))

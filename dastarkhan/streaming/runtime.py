@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dastarkhan.session import work_dir
@@ -83,6 +84,36 @@ class ChangeLog:
         best = log.groupBy(*self.key).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("_row"))
         return best.select(*self.key, "_row.*").select(*cols)
 
+    def newest_rows(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All rows that the last batch with a key wrote for it, where every batch rewrites a key's whole result."""
+        log = spark.read.schema(schema + ", batch long").parquet(self.path)
+        last = log.groupBy(*self.key).agg(F.max("batch").alias("batch"))
+        return log.join(last, [*self.key, "batch"], "left_semi").drop("batch")
+
+
+class KeyHistory:
+    """Journal rows kept by key, so that a key can be replayed from its start when a micro-batch adds to it.
+
+    Makes order-dependent rules independent of arrival order: a late row is sorted into its
+    place.  Rows lie in one folder per batch, rewritten if the batch is retried, and in hash
+    buckets of the key, so that a replay reads only the buckets it needs.
+    """
+
+    def __init__(self, path: str, key: str, buckets: int = 32):
+        self.path = path
+        self.key = key
+        self.buckets = buckets
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return every row so far of the keys that occur in it."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        rows = batch.withColumn("_bucket", bucket).repartition("_bucket")
+        rows.write.mode("overwrite").partitionBy("_bucket").parquet(os.path.join(self.path, f"_batch={batch_id}"))
+        schema = T.StructType([*batch.schema.fields, T.StructField("_bucket", T.IntegerType()), T.StructField("_batch", T.LongType())])
+        kept = batch.sparkSession.read.schema(schema).parquet(self.path).filter(F.col("_batch") <= batch_id)
+        touched = kept.filter(F.col("_batch") == batch_id).select("_bucket", self.key).distinct()
+        return kept.join(touched, ["_bucket", self.key], "left_semi").select(*batch.columns)
+
 
 def run_available(query: StreamingQuery) -> None:
     """Block until a stream started with ``availableNow`` has consumed everything, then surface errors."""
@@ -114,4 +145,4 @@ def job_dir(spark: SparkSession, name: str, output: str | None) -> str:
     return output or work_dir(spark, name)
 
 
-__all__ = ["SCHEMAS", "ChangeLog", "job_dir", "run_available", "start", "stream_table"]
+__all__ = ["SCHEMAS", "ChangeLog", "KeyHistory", "job_dir", "run_available", "start", "stream_table"]

@@ -4,7 +4,7 @@ Pings stream in; subscriptions (track:courier until the subscriber's next
 disconnect) are a static table derived from the request journal.  Each
 micro-batch joins its pings to the subscriptions of the same courier in the
 same hour bucket (``plans.couriers``), so no courier is paired with every
-subscriber.  Resent copies of a ping are dropped within the watermark.
+subscriber.  The ids of pings seen are kept in the state store, so a resent copy counts once however late it comes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from dastarkhan.plans.couriers import _bucket, subscriptions
 from dastarkhan.sources.tables import tables
 from dastarkhan.streaming.runtime import exists, job_dir, run_available, start, stream_table
 
-LATENESS = "4 hours"
 SCHEMA = "ping_id bigint, subscriber_id bigint, courier_id bigint, lat double, lng double, received_at timestamp"
 
 
@@ -39,8 +38,7 @@ def stream_tracking_feed(
 
     pings = stream_table(spark, source, "courier_pings", files_per_trigger)
     moves = pings.filter((F.col("channel") == "socket") | ((F.col("channel") == "http") & valid_position(F.col("lat"), F.col("lng"))))
-    moves = moves.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark(["ping_id"])
-    moves = moves.select("ping_id", "courier_id", "lat", "lng", "received_at").withColumn("bucket", _bucket(F.col("received_at")))
+    moves = moves.dropDuplicates(["ping_id"]).select("ping_id", "courier_id", "lat", "lng", "received_at").withColumn("bucket", _bucket(F.col("received_at")))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.join(subs, ["courier_id", "bucket"], "inner").filter(

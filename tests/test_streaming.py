@@ -101,3 +101,33 @@ def test_tracking_stream_equals_batch(spark, sf001, scratch):
     want = batch_couriers.tracking_feed(spark, sf001)
     cols = ["ping_id", "subscriber_id"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+@pytest.fixture
+def unsorted(data_dir, scratch):
+    """A folder whose journals come in four files, with rows out of time order."""
+
+    def cut(journal):
+        return split_copy(os.path.join(data_dir, "odd"), os.path.join(scratch, "in"), journal, 4, upto=2)
+
+    return cut
+
+
+def test_streams_do_not_depend_on_arrival_order(spark, data_dir, scratch, unsorted):
+    odd = os.path.join(data_dir, "odd")
+    event_rows = notifications.notification_outbox(spark, odd).filter("source = 'event'").withColumnRenamed("source_id", "event_id")
+    cases = [
+        ("order_events", events.order_event_consumer, event_rows, ["event_id", "kind"]),
+        ("api_requests", orders.stream_order_status, lifecycle.final_status_changes(spark, odd), ["order_id", "status", "updated_at"]),
+        ("otp_events", otp.stream_otp_audit, audits.otp_abuse_audit(spark, odd), ["seq", "phone_key", "verdict"]),
+    ]
+    for journal, job, want, columns in cases:
+        out = os.path.join(scratch, journal)
+        src = unsorted(journal)
+        job(spark, src, output=out, files_per_trigger=1)
+        split_copy(odd, src, journal, 4, start=2)
+        assert _sorted(job(spark, src, output=out, files_per_trigger=1), columns) == _sorted(want, columns), journal
+
+
+def _sorted(df, columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
