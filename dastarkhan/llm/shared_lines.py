@@ -1,125 +1,110 @@
-"""Removal of passages that a document shares with an earlier one, by aligning the two line by line.
+"""Removal of passages that a document shares with an earlier one, found by the hashes of lines in a row.
 
-A line found in several documents leads from each of them to the first that has it, so a
-line of a million documents gives a million pairs at most. Each pair is aligned by patience: lines
-that stand in the same order in both are matched first, then what has moved. Matched lines in a row
-make a block, and long blocks go from the later document.
+A passage is long enough to go at ``LEAST_WORDS`` words. So every line of a long shared passage lies in a
+shared run of lines that just reaches this length, counted from its first line on or from its last line
+back. Each run is looked up by its hash, and the first document that has it keeps it. The work grows with the
+number of lines, however many documents share them, and lines that occur often or in another order
+are found like any other.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dastarkhan.llm.tables import stored
+from dastarkhan.llm.words import mix
 
-#: Words that a shared block must have to be removed.
+#: Words that a shared passage must have to be removed.
 LEAST_WORDS = 40
 
-Line = tuple[int, int]
-
-
-def _numbered(lines: list[Line]) -> dict[tuple[int, int], int]:
-    """Places of lines, equal ones told apart by their number of earlier occurrences."""
-    seen: Counter[int] = Counter()
-    places = {}
-    for at, key in lines:
-        places[key, seen[key]] = at
-        seen[key] += 1
-    return places
-
-
-def _rising(pairs: list[tuple[int, int]]) -> set[int]:
-    """Indices of a longest subsequence whose second members rise."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for i, (_, b) in enumerate(pairs):
-        k = bisect_left(tops, b)
-        before.append(ends[k - 1] if k else -1)
-        tops[k : k + 1], ends[k : k + 1] = [b], [i]
-    chosen, i = set(), ends[-1] if ends else -1
-    while i >= 0:
-        chosen.add(i)
-        i = before[i]
-    return chosen
+_RUNS = "array<struct<key: bigint, first: int, last: int>>"
 
 
-def align(earlier: list[Line], later: list[Line]) -> list[list[int]]:
-    """Blocks of places in ``later`` whose lines stand in a row in ``earlier`` too.
+def shortest_runs(words: np.ndarray, sizes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of every run that reaches ``least_words`` but would not without its last, or its first, line.
 
-    Lines are (place, key) in ascending places.
+    ``words`` are the words of each line, at least one, and ``sizes`` the lines of each text. No run crosses texts.
     """
-    own, other = _numbered(later), _numbered(earlier)
-    pairs = sorted((at, other[key]) for key, at in own.items() if key in other)
-    in_order = _rising(pairs)
-    blocks = []
-    for chosen in ([p for i, p in enumerate(pairs) if i in in_order], [p for i, p in enumerate(pairs) if i not in in_order]):
-        last = None
-        for a, b in chosen:
-            if last == (a - 1, b - 1):
-                blocks[-1].append(a)
-            else:
-                blocks.append([a])
-            last = (a, b)
-    return blocks
-
-
-def _lines(documents: DataFrame) -> DataFrame:
-    """Every line with a word: its number in the text, its place among such lines, its hash and words."""
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("number"), line.alias("line")))
-    named = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
-    lines = documents.select(named.alias("doc"), F.posexplode(F.filter(numbered, lambda x: x["line"].rlike(r"\S"))).alias("place", "x"))
-    return lines.select("doc", "place", "x.number", F.xxhash64("x.line").alias("key"), F.regexp_count("x.line", F.lit(r"\S+")).alias("words"))
+    total = np.concatenate(([0], np.cumsum(words)))
+    text_end = np.repeat(np.cumsum(sizes), sizes)
+    text_start = text_end - np.repeat(sizes, sizes)
+    line = np.arange(len(words))
+    end = np.searchsorted(total, total[:-1] + least_words)
+    start = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    forward = end <= text_end
+    # A run that is shortest from both sides counts once.
+    backward = (start >= text_start) & (end[start] != line + 1)
+    return np.concatenate((line[forward], start[backward])), np.concatenate((end[forward], line[backward] + 1))
+
+
+def run_hashes(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for the line hashes ``keys`` of each run, in their order."""
+    total = np.zeros(len(start), np.uint64)
+    left, at = np.arange(len(start)), start
+    while len(left):
+        total[left] = mix(total[left] + keys[at])
+        more = at + 1 < end[left]
+        left, at = left[more], at[more] + 1
+    return total
+
+
+def _runs(lines: Column, least_words: int) -> Column:
+    """Hash, first and last line number of every shortest run of a text's lines."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        sizes = texts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = texts.flatten()
+        number, key, words = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("number", "key", "words"))
+        start, end = shortest_runs(words, sizes, least_words)
+        order = np.argsort(start, kind="stable")
+        start, end = start[order], end[order]
+        found = [pa.array(run_hashes(key.view(np.uint64), start, end).view(np.int64)), pa.array(number[start]), pa.array(number[end - 1])]
+        offsets = np.searchsorted(start, np.concatenate(([0], np.cumsum(sizes)))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(found, ["key", "first", "last"]))
+
+    return F.arrow_udf(find, _RUNS)(lines)
+
+
+def _lines(text: str) -> Column:
+    """Every line with a word: its number in the text, its hash and words."""
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("number"), line.alias("line")))
+    return F.transform(
+        F.filter(numbered, lambda x: x["line"].rlike(r"\S")),
+        lambda x: F.struct(x["number"].alias("number"), F.xxhash64(x["line"]).alias("key"), F.regexp_count(x["line"], F.lit(r"\S+")).alias("words")),
+    )
 
 
 def remove_shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``documents`` without the blocks of lines that an earlier document has too.
+    """``documents`` without the passages of whole lines that an earlier document has too.
 
     Earlier means a smaller ``doc_id``; rows without one come first, and rows that share one stand in
     the order of their texts' hashes. Identical rows with one id are one document and are treated alike. The first
-    document with a line always keeps it. Blocks under ``least_words`` words stay, so common short lines do no
-    harm. Adds ``removed_lines``, the numbers of the lines taken out, in place of an input column of that
-    name. A text of shared passages alone becomes empty; NULL texts stay NULL.
+    document with a line always keeps it. Passages under ``least_words`` words stay, so common short lines do no
+    harm; lines without a word do not count and stay. Adds ``removed_lines``, the numbers of the lines taken out, in
+    place of an input column of that name. A text of shared passages alone becomes empty; NULL texts stay NULL.
     """
-    lines = stored(_lines(documents).distinct(), "lines")
-    first = lines.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").drop("last")
-    shared = lines.join(first, "key")
-    line = F.struct("place", "key", "words", "number", "first")
-    texts = shared.groupBy("doc").agg(F.sort_array(F.collect_list(line)).alias("lines"), F.sum("words").alias("words"))
-    texts = stored(texts.filter(F.col("words") >= least_words).drop("words"), "shared-lines")
-
-    partners = F.array_distinct(F.transform("lines", lambda x: x["first"]))
-    pairs = texts.select("doc", "lines", F.explode(partners).alias("first")).filter("first < doc")
-    plain = F.transform("lines", lambda x: F.struct(x["place"].alias("place"), x["key"].alias("key")))
-    own = F.transform("lines", lambda x: F.struct(x["place"].alias("place"), x["key"].alias("key"), x["words"].alias("words"), x["number"].alias("number")))
-    pairs = pairs.select("doc", own.alias("later"), "first").join(texts.select(F.col("doc").alias("first"), plain.alias("earlier")), "first")
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc_id, text, later, earlier in zip(frame["doc_id"], frame["text"], frame["later"], frame["earlier"]):
-                at = {x["place"]: x for x in later}
-                blocks = align([(x["place"], x["key"]) for x in earlier], [(x["place"], x["key"]) for x in later])
-                long = [b for b in blocks if sum(at[p]["words"] for p in b) >= least_words]
-                if long:
-                    rows.append((doc_id, text, [at[p]["number"] for b in long for p in b]))
-            out = pd.DataFrame(rows, columns=["doc_id", "hash", "numbers"])
-            yield out.astype({"doc_id": "Int64"})
-
-    found = pairs.select("doc.doc_id", "doc.text", "later", "earlier").mapInPandas(run, "doc_id long, hash long, numbers array<int>")
-    removed = found.groupBy("doc_id", "hash").agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("numbers"))
-    removed = removed.select(F.struct("doc_id", "hash").alias("known"), F.sort_array("numbers").alias("numbers"))
+    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
+    texts = documents.filter("text is not null").select(doc.alias("doc"), _lines("text").alias("lines"))
+    runs = stored(texts.select("doc", F.explode(_runs(F.col("lines"), least_words)).alias("run")).select("doc", "run.*"), "runs")
+    first = runs.groupBy("key").agg(F.min("doc").alias("holder"), F.max("doc").alias("other")).filter("holder < other").drop("other")
+    shared = runs.join(first, "key").filter("holder < doc")
+    spans = shared.groupBy(F.col("doc").alias("known")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    numbers = F.array_distinct(F.flatten(F.transform("spans", lambda x: F.sequence(x["first"], x["last"]))))
+    removed = spans.select("known", numbers.alias("numbers"))
 
     names = [c for c in documents.columns if c.lower() != "removed_lines"]
-    rows = documents.select(F.struct(*names).alias("row"), F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("own"))
+    rows = documents.select(F.struct(*names).alias("row"), doc.alias("own"))
     rows = rows.join(removed, F.col("own") == F.col("known"), "left")
-    rest = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("numbers", i)), "\n")
+    lines = F.transform(
+        F.split("row.text", "\n"),
+        lambda line, i: F.struct(line.alias("line"), i.alias("number"), (F.array_contains("numbers", i) & line.rlike(r"\S")).alias("gone")),
+    )
+    rest = F.array_join(F.transform(F.filter(lines, lambda x: ~x["gone"]), lambda x: x["line"]), "\n")
+    gone = F.transform(F.filter(lines, lambda x: x["gone"]), lambda x: x["number"])
     text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(rest).alias("text")
     none = F.array().cast("array<int>")
-    return rows.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in names], F.coalesce("numbers", none).alias("removed_lines"))
+    removed_lines = F.when(F.col("numbers").isNull(), none).otherwise(gone).alias("removed_lines")
+    return rows.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in names], removed_lines)

@@ -171,6 +171,30 @@ def test_shared_passages_go_from_the_later_document(spark):
     assert found[2] == "short line" and found[None] == own
 
 
+def _without_shared_passages(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in shared_lines.remove_shared_passages(rows).orderBy("doc_id").collect()]
+
+
+def test_shared_passages_of_lines_first_seen_apart(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(15)) for x in "abcd")
+    menu = "\n".join([a, b, c, d])
+    assert _without_shared_passages(spark, [f"{a}\n{b}", f"{c}\n{d}", menu, menu + "\nnew"]) == [f"{a}\n{b}", f"{c}\n{d}", menu, "new"]
+
+
+def test_shared_passages_match_brute_force(spark):
+    rng = random.Random(3)
+    lines = [" ".join(f"l{i}w{j}" for j in range(rng.choice([1, 3, 10, 25, 45]))) for i in range(9)]
+    texts = [[rng.choice(lines) for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    expected, runs = [], set()
+    for text in texts:
+        spans = [(i, j) for i in range(len(text)) for j in range(i + 1, len(text) + 1) if len(" ".join(text[i:j]).split()) >= 40]
+        gone = {k for i, j in spans if tuple(text[i:j]) in runs for k in range(i, j)}
+        runs |= {tuple(text[i:j]) for i, j in spans}
+        expected.append("\n".join(line for k, line in enumerate(text) if k not in gone))
+    assert _without_shared_passages(spark, ["\n".join(t) for t in texts]) == expected
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
