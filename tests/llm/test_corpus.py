@@ -182,6 +182,12 @@ def test_shared_passages_of_lines_first_seen_apart(spark):
     assert _without_shared_passages(spark, [f"{a}\n{b}", f"{c}\n{d}", menu, menu + "\nnew"]) == [f"{a}\n{b}", f"{c}\n{d}", menu, "new"]
 
 
+def test_shared_passages_with_repeated_lines(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    passage = f"{one}\nread more\n{two}"
+    assert _without_shared_passages(spark, [passage, f"{passage}\nown\n{passage}", f"read more\nnew\n{passage}"]) == [passage, "own", "read more\nnew"]
+
+
 def test_shared_passages_match_brute_force(spark):
     rng = random.Random(3)
     lines = [" ".join(f"l{i}w{j}" for j in range(rng.choice([1, 3, 10, 25, 45]))) for i in range(9)]
