@@ -54,6 +54,8 @@ def word_hashes(data: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.n
     """
     values = _CASED if cased else _FOLDED
     starts, ends = word_bounds(data)
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, ends
     if len(data) <= _BLOCK:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * _UP[: len(data)], out=sums[1:])

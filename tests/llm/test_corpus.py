@@ -52,6 +52,12 @@ def test_near_duplicates_match_brute_force(documents):
             assert (r.component_id, r.n_shingles, r.kept) == (group[r.doc_id], len(sets[r.doc_id]), group[r.doc_id] == r.doc_id)
 
 
+def test_long_blank_texts_have_no_words():
+    blank = " \n" * 2**20
+    assert len(near_duplicates.shingle_set(blank)) == 0
+    assert quality.measure([blank, None])["n_words"].tolist() == [0, 0]
+
+
 def test_exact_duplicates(documents):
     rows = [(r.doc_id, hashlib.sha256((r.text or "").lower().encode()).hexdigest()) for r in documents.collect()]
     size, best = Counter(h for _, h in rows), {}
