@@ -1,9 +1,10 @@
 """Toxicity scores from a subsequence string kernel, a Nyström map and a linear support vector machine.
 
 Two words are similar when they share subsequences of three characters, each
-weighted down by the characters it skips. So ``id-iot``, ``idxiot`` and
-``iddiot`` stay close to the insult they hide. A sentence is the sum of its words;
-its kernel with a landmark word is the sum of their similarities.
+weighted down by the characters it skips. Marks within a word do not count, so ``id-iot``
+is the insult it hides. ``idxiot`` and ``iddiot`` are only somewhat similar to it; a word that is
+so to a toxic landmark is also read without each of its inner letters, and its worst reading counts.
+A sentence is the sum of its words; its kernel with a landmark word is the sum of their similarities.
 
 The model is trained on labelled documents. Only one sentence makes a document
 toxic, so training repeats two steps: pick each document's worst sentence under the
@@ -35,6 +36,8 @@ WORST_SENTENCE_ROUNDS = 6
 LEAST_WEIGHT = 0.02
 #: In training, words less similar than this to every landmark count as unlike them all.
 LEAST_SIMILARITY = 0.05
+#: Words this similar to a toxic landmark may hide it behind an inserted letter.
+LEAST_DISGUISED = 0.1
 CACHED_WORDS, TEXTS_AT_ONCE = 150_000, 128
 
 _ENDS = re.compile(r"(?<=[.!?…])\s|\n")
@@ -120,13 +123,29 @@ class ToxicityModel:
     shift: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        return self.kernel(words) @ self.weights
-
-    def scorer(self) -> Callable[[list[str | None]], np.ndarray]:
-        """A function from texts to scores that remembers the words it has scored, up to a bound."""
+        """Each word's part in a margin: that of its worst reading, as written or without one inner letter."""
+        similar = self.kernel(words)
+        scores = similar @ self.weights
+        longest = max(map(len, self.kernel.landmarks)) + 1
+        readings, owner = [], []
+        for i in np.flatnonzero((similar * (self.weights > 0)).max(axis=1) >= LEAST_DISGUISED).tolist():
+            word = _plain(words[i])
+            if len(word) <= longest:
+                found = {word[:k] + word[k + 1 :] for k in range(1, len(word) - 1)}
+                readings += found
+                owner += [i] * len(found)
+        if readings:
+            np.maximum.at(scores, owner, self.kernel(readings) @ self.weights)
+        return scores
+
+    def margins(self) -> Callable[[list[str | None]], np.ndarray]:
+        """A function from texts to the margins of their worst sentences, at least 0.
+
+        It remembers the words it has scored, up to a bound.
+        """
         known: dict[str, float] = {}
 
-        def score(texts: list[str | None]) -> np.ndarray:
+        def measure(texts: list[str | None]) -> np.ndarray:
             worst = np.zeros(len(texts))
             for at in range(0, len(texts) if self.kernel else 0, TEXTS_AT_ONCE):
                 documents = [sentences(t) for t in texts[at : at + TEXTS_AT_ONCE]]
@@ -140,9 +159,14 @@ class ToxicityModel:
                     scores = np.fromiter(map(known.__getitem__, words), float, len(words))
                     sums = np.add.reduceat(scores, np.cumsum(lengths) - lengths)
                     np.maximum.at(worst, at + np.repeat(np.arange(len(documents)), [len(parts) for parts in documents]), sums)
-            return 1 / (1 + np.exp(-np.clip(self.scale * worst + self.shift, -30, 30)))
+            return worst
 
-        return score
+        return measure
+
+    def scorer(self) -> Callable[[list[str | None]], np.ndarray]:
+        """A function from texts to scores."""
+        margins = self.margins()
+        return lambda texts: 1 / (1 + np.exp(-np.clip(self.scale * margins(texts) + self.shift, -30, 30)))
 
 
 def _landmarks(words: list[str], flat: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> list[str]:
@@ -203,8 +227,9 @@ def fit(texts: list[str | None], labels: list[int]) -> ToxicityModel:
             chosen[i] = similar[flat[ends[s] - sizes[s] : ends[s]]].sum(axis=0)
         weights = nystroem @ _svm(chosen @ nystroem, y, cost)
     keep = np.flatnonzero(np.abs(weights) >= LEAST_WEIGHT * np.abs(weights).max())
-    scale, shift = _calibrate(chosen[:, keep] @ weights[keep], toxic)
-    return ToxicityModel(WordKernel([kernel.landmarks[i] for i in keep]), weights[keep].astype(np.float32), scale, shift)
+    model = ToxicityModel(WordKernel([kernel.landmarks[i] for i in keep]), weights[keep].astype(np.float32), 1.0, 0.0)
+    model.scale, model.shift = _calibrate(model.margins()(texts), toxic)
+    return model
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:

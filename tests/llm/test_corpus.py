@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -215,6 +216,10 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     scored = docs.join(labels.filter(held), "doc_id").select("toxic", toxicity.toxicity_score(spark, "text", model).alias("score")).toPandas()
     hit = scored.score >= 0.5
     assert hit[scored.toxic == 1].mean() > 0.7 and hit[scored.toxic == 0].mean() < 0.03
+    # Disguises made up for the test: a letter inserted into every insult.
+    insults = re.compile(r"\b(scu|idi|stup|clo|los|path|tra|worth|disg|mor)(m|ot|id|wn|er|etic|sh|less|usting|on)\b")
+    texts = [r.text for r in docs.join(labels.filter(held & (F.col("toxic") == 1)), "doc_id").collect() if insults.search(r.text or "")]
+    assert len(texts) > 20 and (model.scorer()([insults.sub(r"\1x\2", t) for t in texts]) >= 0.5).mean() > 0.9
     assert toxicity.fit([], []).scorer()([None, ""]).tolist() == pytest.approx([0, 0], abs=1e-6)
 
 
