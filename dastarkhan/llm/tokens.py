@@ -14,6 +14,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 8_000_000
 #: A mark after a letter is a token of its own, so it can stand apart.
 _MARK = re.compile(r"(?<=[a-z])[.,](?=[ \n])")
+#: Characters that may form one letter with the letter before them.
+_COMBINING = re.compile("[\u0300-\u036f]")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -39,7 +41,9 @@ class TextEncoder:
     def __call__(self, text: str | None) -> np.ndarray:
         """The text's ids as uint32; NULL counts as empty."""
         text = text or ""
-        if "<|" not in text:  # Upper-case letters tell a special token's name from the token.
+        # Upper-case letters tell a special token's name from the token. The tokenizer composes letters before it
+        # folds case, and some, like h with a line below, have only a small composed form.
+        if "<|" not in text and (text.isascii() or not _COMBINING.search(text)):
             text = _MARK.sub(r" \g<0>", text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
         words = text.replace("\n", " ").split(" ")
         known = self.known

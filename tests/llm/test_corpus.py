@@ -91,6 +91,12 @@ def test_packing_keeps_every_token(documents):
     assert packed.sequence_id.nunique() <= 1.05 * packed.length.sum() / 512 + 1
 
 
+def test_capitals_with_combining_marks_keep_their_ids():
+    text = "H\u0331 T\u0308a J\u030c W\u030a Y\u030a End. \u00c9t\u00e9"
+    encode = tokens.TextEncoder(tokens.tokenizer_path())
+    assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, target = tokens.tokenizer_path(), str(tmp_path / "tokens")
     token_files.write_token_files(documents, target, path)
