@@ -121,33 +121,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-_READ_CACHE: dict[tuple, DataFrame] = {}
-
-
-def _signature(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``; changes when the data does."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not fs.exists(p):
-        return ("missing",)
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return ((status.getLen(), status.getModificationTime()),)
-    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` (a file or a folder of part files) with its declared types.
-
-    The conformed plan is reused for the same session and unchanged files.
-    """
-    path = os.path.join(root, f"{name}.parquet")
-    key = (spark.sparkContext.applicationId, id(spark), path, _signature(spark, path))
-    if key not in _READ_CACHE:
-        raw = spark.read.parquet(path)
-        _READ_CACHE[key] = conform(raw, name) if name in SCHEMAS else raw
-    return _READ_CACHE[key]
+    """Read ``<root>/<name>.parquet`` (a file or a folder of part files) with its declared types."""
+    raw = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return conform(raw, name) if name in SCHEMAS else raw
 
 
 class Tables:

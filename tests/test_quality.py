@@ -4,6 +4,7 @@ import re
 import pytest
 
 from dastarkhan.plans import quality
+from dastarkhan.sources.tables import read_table
 from tests import brute
 from tests.compare import assert_matches_sql
 
@@ -79,3 +80,10 @@ def test_read_order_events(spark, root):
 
 def test_order_total_mismatches_matches_sql(spark, root):
     assert_matches_sql(quality.order_total_mismatches(spark, root), root, quality.ORDER_TOTAL_MISMATCHES_SQL)
+
+
+def test_reads_see_new_files_in_nested_folders(spark, tmp_path):
+    part = str(tmp_path / "visits.parquet" / "year=2024" / "month=1")
+    for expected in (5, 10):
+        spark.range(5).write.mode("append").parquet(part)
+        assert read_table(spark, str(tmp_path), "visits").count() == expected
