@@ -334,8 +334,11 @@ def order_event_feed(spark: SparkSession, source) -> DataFrame:
 
 
 def write_event_feed(feed: DataFrame, path: str) -> None:
-    """Write the messages in command order; rewriting the same batch replaces it, so no duplicates."""
-    feed.repartitionByRange(1, "source_request_id").sortWithinPartitions("source_request_id").write.mode(
+    """Write the messages in command order, read file by file in order of name.
+
+    Rewriting the same batch replaces it, so no duplicates.
+    """
+    feed.repartitionByRange("source_request_id").sortWithinPartitions("source_request_id").write.mode(
         "overwrite"
     ).json(path)
 

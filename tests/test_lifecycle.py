@@ -1,3 +1,4 @@
+import json
 import re
 
 import pytest
@@ -128,3 +129,17 @@ def test_order_event_feed_messages(spark, root):
         assert keys[:2] == ["order_id", "status"] and " " not in r.body
         assert body["status"] == replay[r.source_request_id].status_after
         assert ("courier_id" in body) == (body["status"] == "picked_up" and replay[r.source_request_id].courier_after is not None)
+
+
+def test_event_feed_is_written_in_order_by_several_tasks(spark, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        feed = spark.range(1000).selectExpr("999 - id as source_request_id", "'{}' as body")
+        lifecycle.write_event_feed(feed, str(tmp_path / "feed"))
+    finally:
+        spark.conf.set(coalesce, before)
+    files = sorted((tmp_path / "feed").glob("part-*.json"))
+    ids = [json.loads(line)["source_request_id"] for f in files for line in f.read_text().splitlines()]
+    assert len(files) > 1 and ids == list(range(1000))
