@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dastarkhan.llm import (
     exact_duplicates,
+    fill_in_middle,
     mixing,
     near_duplicates,
     packing,
@@ -96,3 +97,17 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "lang", "source"
     )
+
+
+def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with checksums of the output and of the text it restores."""
+    found = fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
