@@ -116,12 +116,4 @@ def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
-    found = repeated_strings.remove_repeated_strings(_table(spark, sf_dir, "documents"))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return found.select(
-        "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    return repeated_strings.cut_digests(_table(spark, sf_dir, "documents"))

@@ -1,9 +1,11 @@
 """Removal of repeated strings against a dictionary of all strings."""
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
+
 from dastarkhan.llm import repeated_strings as strings
 
 SCHEMA = "doc_id long, text string, kept int, removed string, first int"
@@ -47,6 +49,10 @@ def test_equal_to_all_strings(spark):
         found = strings.remove_repeated_strings(documents, length).collect()
         got = [(r.doc_id, r.text, bytes(r.kept), [(s.start, s.end) for s in r.removed], r.first) for r in found]
         assert sorted(got, key=str) == sorted([(i, t, *w, 2) for (i, t), w in zip(rows, want)], key=str)
+    digests = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in strings.cut_digests(documents, length).collect()]
+    sizes = [len((t or "").encode()) for _, t in rows]
+    plain = [(i, n, n - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for (i, _), n, (kept, runs) in zip(rows, sizes, want)]
+    assert sorted(digests, key=str) == sorted(plain, key=str)
     assert strings.remove_repeated_strings(documents.limit(0)).isEmpty()
 
 
