@@ -118,7 +118,7 @@ def _rows(batch: pa.RecordBatch, text: np.ndarray, numbers: list[np.ndarray], fo
     return pa.RecordBatch.from_arrays(rows, ["doc_id", "print", "first", "count", "ahead", "seed", "rank"])
 
 
-_STRETCH = "doc_id long, print long, first int, count int, ahead int, seed long, rank long"
+_STRETCH = "doc_id long, print int, first int, count int, ahead int, seed long, rank long"
 
 
 def _sampled(length: int):
@@ -167,15 +167,19 @@ def _divided(length: int, size: int):
     return run
 
 
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys. These are written first, since Spark splits a hot key only where both sides come straight from a shuffle."""
+    return rows.join(stored(keys, "keys"), keys.columns, "left_semi")
+
+
 def _sorted_out(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stretches that repeat in full, and one of each kind among those whose seeds repeat with differing surroundings."""
-    repeated = found.groupBy("seed").count().filter("count > 1").select("seed")
-    left = stored(found.join(repeated, "seed", "left_semi"), "repeated-seeds")
+    left = stored(_among(found, found.groupBy("seed").count().filter("count > 1").select("seed")), "repeated-seeds")
     one = [F.first(name).alias(name) for name in ("doc_id", "print", "first", "count", "ahead")]
     kinds = stored(left.groupBy("seed", "rank").agg(F.count("*").alias("n"), *one), "kinds")
     full = left.join(kinds.filter("n > 1").select("seed", "rank"), ["seed", "rank"], "left_semi")
     mixed = kinds.groupBy("seed").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("seed")
-    return full, kinds.join(mixed, "seed", "left_semi")
+    return full, _among(kinds, mixed)
 
 
 _KEPT = "struct<kept: binary, removed: array<struct<start: int, end: int>>>"
@@ -204,7 +208,8 @@ def _without(data: Column, spans: Column, length: int) -> Column:
 
 
 def _key() -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"))
+    """Tells documents apart that differ in id or text. A short hash does beside the id; a missing id gives way to a long one."""
+    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), F.hash("text").alias("print"))
 
 
 def _data() -> Column:
@@ -233,9 +238,9 @@ def cut_documents(documents: DataFrame, length: int = 200) -> DataFrame:
     wanted = asked.groupBy(own).agg(F.collect_list(stretch).alias("wanted"))
     again = texts.select("own", "data").join(wanted, F.col("own") == F.col("known")).select("own.*", "data", "wanted")
     places = stored(again.mapInArrow(_divided(length, 1), _STRETCH), "positions")
-    repeated = places.groupBy("rank").count().filter("count > 1").select("rank")
+    single = _among(places, places.groupBy("rank").count().filter("count > 1").select("rank"))
 
-    starts = [x.select("doc_id", "print", "first", "count") for x in (full, more, places.join(repeated, "rank", "left_semi"))]
+    starts = [x.select("doc_id", "print", "first", "count") for x in (full, more, single)]
     spans = starts[0].union(starts[1]).union(starts[2]).groupBy(own).agg(F.collect_list(F.struct("first", "count")).alias("spans"))
     cut = texts.select("own", "data").join(spans, F.col("own") == F.col("known")).select("own", _without(F.col("data"), F.col("spans"), length).alias("cut"))
     return cut.select("own", "cut.kept", "cut.removed")
