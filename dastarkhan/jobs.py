@@ -17,15 +17,17 @@ from dastarkhan.plans import (
     quality,
     replays,
     reports,
+    sign_in_codes,
     signups,
     snapshots,
+    supply,
     views,
 )
 from dastarkhan.streaming import callbacks, events, orders, otp, pings, tracking
 
 MODULES = (
     reports, views, accounts, catalog, admin, lifecycle, menu_edits, account_edits, payments, quality, audits,
-    couriers, notifications, geo, signups, replays, snapshots,
+    couriers, notifications, geo, sign_in_codes, signups, replays, snapshots, supply,
 )
 STREAMS = {
     "ingest_courier_pings": pings.ingest_courier_pings,

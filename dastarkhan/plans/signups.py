@@ -2,14 +2,9 @@
 
 Both channels of sign-up follow the SMS rules: the number is normalised, and a
 number already held is a conflict (password channel) or a login, refused when
-the account is blocked (SMS channel).  SMS requests count only when the
-one-time-code log shows that number's code accepted: an 'ok' verdict whose
-code digest equals the SHA-256 of the code sent with the request, within the
-code's lifetime before the request.  ``code_check`` decides which SMS
-requests need that proof: ``"logged"`` (the default) only for numbers the
-code log covers at all, ``"always"`` for every one, ``"never"`` for none.
-Within one batch the first valid claim on a number wins; "held" is tested
-against the starting snapshot.
+the account is blocked (SMS channel).  SMS requests count only when they carry the
+code that was sent to their number (``plans.sign_in_codes``).  A login needs no name or role; a
+new account does.  Within one batch the first valid claim on a number wins.
 """
 
 from __future__ import annotations
@@ -22,7 +17,7 @@ from pyspark.sql import functions as F
 from dastarkhan.functions import json as J
 from dastarkhan.functions import phones
 from dastarkhan.functions.text import strip
-from dastarkhan.plans.audits import CODE_TTL_S, otp_verdicts
+from dastarkhan.plans.sign_in_codes import CHANGE_PHONE, SIGN_IN, code_requests, code_verdicts
 from dastarkhan.sources.requests import ORDER, commands
 from dastarkhan.sources.tables import tables
 
@@ -30,87 +25,58 @@ SIGNUP_ROLES = ("client", "cook", "courier")
 NEW_ID_BASE = 1_000_000_000_000
 
 
-def accepted_codes(t) -> DataFrame:
-    """Code checks the one-time-code rules accepted: ``phone_key, code_digest, verified_at``."""
-    ev = t.otp_events
-    verdicts = otp_verdicts(ev, phones.normalize(F.col("phone"))).filter(F.col("verdict") == "ok").select("seq", "phone_key")
-    return verdicts.join(ev.select("seq", "ts", "code_digest"), "seq", "inner").select(
-        "phone_key", F.lower("code_digest").alias("code_digest"), F.col("ts").alias("verified_at")
-    )
+def _code_verdicts(t, admin_phones: Sequence[str] = ()) -> DataFrame:
+    """``request_id, _code``: the verdict on the code of every SMS request."""
+    found = code_verdicts(code_requests(t.api_requests, admin_phones), t.sent_codes)
+    return found.select("request_id", F.col("verdict").alias("_code"))
 
 
-def _verified(requests: DataFrame, t, code_check: str = "logged") -> DataFrame:
-    """``request_id, _verified`` for requests (with ``request_id, received_at, phone_key, code``)."""
-    base = requests.select("request_id", "received_at", "phone_key", F.sha2(F.col("code"), 256).alias("code_digest"))
-    if code_check == "never":
-        return base.select("request_id", F.lit(True).alias("_verified"))
-    codes = accepted_codes(t)
-    hit = base.join(codes, ["phone_key", "code_digest"], "inner").filter(
-        (F.col("verified_at") <= F.col("received_at"))
-        & (F.col("verified_at") >= F.col("received_at") - F.make_dt_interval(secs=F.lit(CODE_TTL_S)))
-    ).select("request_id").distinct().withColumn("_hit", F.lit(True))
-    out = base.join(hit, "request_id", "left")
-    proof = F.col("_hit").isNotNull()
-    if code_check == "logged":
-        logged = t.otp_events.select(phones.normalize(F.col("phone")).alias("phone_key")).distinct().withColumn("_logged", F.lit(True))
-        out = out.join(logged, "phone_key", "left")
-        proof = proof | F.col("_logged").isNull()
-    return out.select("request_id", proof.alias("_verified"))
-
-
-def signups(t, admin_phones: Sequence[str] = (), code_check: str = "logged") -> DataFrame:
-    """All sign-up requests with their channel, normalised number, checks and verification."""
+def signups(t, admin_phones: Sequence[str] = ()) -> DataFrame:
+    """All sign-up requests with their channel and normalised number, whether they could open an account, and the code's verdict."""
     pw = commands(t.api_requests, "POST", "/api/auth/register").withColumn("channel", F.lit("password"))
-    sms = commands(t.api_requests, "POST", "/api/auth/sms/verify").withColumn("channel", F.lit("sms"))
-    s = pw.unionByName(sms)
+    sms = commands(t.api_requests, "POST", SIGN_IN).withColumn("channel", F.lit("sms"))
     v = F.col("v")
-    raw = J.text(v, "phone")
-    role = J.text(v, "role")
+    raw, name, role = J.text(v, "phone"), strip(J.text(v, "name")), J.text(v, "role")
     key = phones.normalize(raw)
-    admin_ok = (F.col("channel") == "sms") & (role == "admin") & key.isin(*admin_phones) if admin_phones else F.lit(False)
-    valid = (
-        J.is_object(v)
-        & F.coalesce(strip(raw).rlike(phones.RAW_PHONE_PATTERN), F.lit(False))
-        & J.is_string(v, "name") & F.coalesce(F.length(strip(J.text(v, "name"))) > 0, F.lit(False))
-        & F.coalesce(role.isin(*SIGNUP_ROLES) | admin_ok, F.lit(False))
-    )
-    s = s.select(
-        "request_id", "received_at", "channel", key.alias("phone_key"), strip(J.text(v, "name")).alias("name"),
-        role.alias("role"), J.text(v, "code").alias("code"), F.coalesce(valid, F.lit(False)).alias("_valid"),
+    admin_ok = (F.col("channel") == "sms") & (role == "admin") & key.isin(*admin_phones)
+    complete = J.is_object(v) & phones.raw_valid(raw) & (F.length(name) > 0) & (role.isin(*SIGNUP_ROLES) | admin_ok)
+    s = pw.unionByName(sms).select(
+        "request_id", "received_at", "channel", key.alias("phone_key"), name.alias("name"), role.alias("role"),
+        F.coalesce(complete, F.lit(False)).alias("_complete"),
     )
-    ver = _verified(s.filter(F.col("channel") == "sms"), t, code_check)
-    s = s.join(ver, "request_id", "left")
-    return s.withColumn("_verified", (F.col("channel") == "password") | F.coalesce(F.col("_verified"), F.lit(False)))
+    return s.join(_code_verdicts(t, admin_phones), "request_id", "left")
 
 
-def _register(t, admin_phones: Sequence[str] = (), code_check: str = "logged") -> DataFrame:
-    s = signups(t, admin_phones, code_check)
+def _register(t, admin_phones: Sequence[str] = ()) -> DataFrame:
+    s = signups(t, admin_phones)
     held = t.app_users.select(phones.normalize(F.col("phone")).alias("phone_key"), F.col("id").alias("_held_by"), F.col("is_active").alias("_active"))
     held = held.groupBy("phone_key").agg(F.min_by(F.struct("_held_by", "_active"), "_held_by").alias("_h")).select(
         "phone_key", "_h._held_by", "_h._active"
     )
     s = s.join(held, "phone_key", "left")
-    creates = F.col("_valid") & F.col("_verified") & F.col("_held_by").isNull()
+    password = F.col("channel") == "password"
+    creates = F.col("_complete") & (password | (F.col("_code") == "ok")) & F.col("_held_by").isNull()
     first = s.filter(creates).groupBy("phone_key").agg(F.min(F.struct(*ORDER)).alias("_first"))
     s = s.join(first, "phone_key", "left")
-    is_first = F.coalesce(F.struct(*ORDER) == F.col("_first"), F.lit(False))
-    known = F.col("_held_by").isNotNull() | F.col("_first").isNotNull()
+    now = F.struct(*ORDER)
+    known = F.col("_held_by").isNotNull() | F.coalesce(F.col("_first") < now, F.lit(False))
     new_id = (F.lit(NEW_ID_BASE) + F.col("_first.request_id")).cast("bigint")
     outcome = (
-        F.when(~F.col("_valid"), "invalid")
-        .when(~F.col("_verified"), "unverified")
-        .when(creates & is_first, "created")
-        .when(known & (F.col("channel") == "password"), "conflict")
-        .when(F.coalesce(F.col("_active") == F.lit(False), F.lit(False)), "blocked")
-        .otherwise("login")
+        F.when((password & ~F.col("_complete")) | (F.col("_code") == "invalid"), "invalid")
+        .when(~password & ~F.coalesce(F.col("_code") == "ok", F.lit(False)), "unverified")
+        .when(F.coalesce(now == F.col("_first"), F.lit(False)), "created")
+        .when(known & password, "conflict")
+        .when(known & F.coalesce(~F.col("_active"), F.lit(False)), "blocked")
+        .when(known, "login")
+        .otherwise("invalid")
     )
     user = F.when(outcome.isin("created", "login", "blocked", "conflict"), F.coalesce(F.col("_held_by"), new_id))
     return s.withColumn("outcome", outcome).withColumn("user_id", user)
 
 
-def register_users(spark: SparkSession, source, admin_phones: Sequence[str] = (), code_check: str = "logged") -> DataFrame:
+def register_users(spark: SparkSession, source, admin_phones: Sequence[str] = ()) -> DataFrame:
     """One outcome per sign-up: created, login, blocked, conflict, unverified or invalid, with the account."""
-    r = _register(tables(spark, source), admin_phones, code_check)
+    r = _register(tables(spark, source), admin_phones)
     return r.select("request_id", "channel", "phone_key", "outcome", "user_id", F.when(F.col("outcome") == "created", F.col("role")).alias("role"))
 
 
@@ -126,20 +92,19 @@ def new_accounts(spark: SparkSession, source, admin_phones: Sequence[str] = ())
     return users, cooks, couriers
 
 
-def _phone_changes(t, code_check: str = "logged") -> DataFrame:
-    c = commands(t.api_requests, "POST", "/api/auth/sms/change-phone")
+def _phone_changes(t) -> DataFrame:
+    c = commands(t.api_requests, "POST", CHANGE_PHONE)
     v = F.col("v")
     raw = J.text(v, "phone")
     c = c.select(
         "request_id", "received_at", F.col("actor_id").alias("user_id"), phones.normalize(raw).alias("phone_key"),
-        J.text(v, "code").alias("code"),
-        F.coalesce(J.is_object(v) & strip(raw).rlike(phones.RAW_PHONE_PATTERN), F.lit(False)).alias("_valid"),
+        phones.raw_valid(raw).alias("_valid"),
     )
     c = c.join(t.app_users.select(F.col("id").alias("user_id"), F.lit(True).alias("_exists")), "user_id", "left")
-    c = c.join(_verified(c, t, code_check), "request_id", "left")
+    c = c.join(_code_verdicts(t), "request_id", "left").withColumn("_verified", F.coalesce(F.col("_code") == "ok", F.lit(False)))
     held = t.app_users.select(phones.normalize(F.col("phone")).alias("phone_key")).distinct().withColumn("_held", F.lit(True))
     c = c.join(held, "phone_key", "left")
-    ok = F.col("_valid") & F.col("_exists").isNotNull() & F.coalesce(F.col("_verified"), F.lit(False)) & F.col("_held").isNull()
+    ok = F.col("_valid") & F.col("_exists").isNotNull() & F.col("_verified") & F.col("_held").isNull()
     c = c.withColumn("_ok", ok)
     first = c.filter("_ok").groupBy("phone_key").agg(F.min(F.struct(*ORDER)).alias("_first"))
     c = c.join(first, "phone_key", "left")
@@ -148,15 +113,15 @@ def _phone_changes(t, code_check: str = "logged") -> DataFrame:
         F.when(accepted, F.lit(None).cast("string"))
         .when(~F.col("_valid"), "invalid_phone")
         .when(F.col("_exists").isNull(), "unknown_user")
-        .when(~F.coalesce(F.col("_verified"), F.lit(False)), "unverified")
+        .when(~F.col("_verified"), "unverified")
         .otherwise("number_taken")
     )
     return c.withColumns({"accepted": accepted, "reason": reason})
 
 
-def change_phones(spark: SparkSession, source, code_check: str = "logged") -> DataFrame:
+def change_phones(spark: SparkSession, source) -> DataFrame:
     """One outcome per phone change: the first verified claim on a free number wins."""
-    c = _phone_changes(tables(spark, source), code_check)
+    c = _phone_changes(tables(spark, source))
     return c.select("request_id", "user_id", "phone_key", "accepted", "reason")
 
 

@@ -65,6 +65,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "order_events": "event_id bigint, ts timestamp, routing_key string, body string",
     "otp_events": "seq bigint, ts timestamp, phone string, kind string, code_digest string",
+    "sent_codes": "seq bigint, ts timestamp, phone string, code_digest string",
 }
 
 SNAPSHOT_TABLES = (

@@ -26,6 +26,8 @@ def _tables(spark):
         _req(14, 4, "/api/auth/sms/verify", {"phone": "+77010000005", "name": "Sms", "role": "courier", "code": "222222"}),
         _req(15, 5, "/api/auth/sms/verify", {"phone": "+77010000006", "name": "Bad", "role": "client", "code": "999999"}),
         _req(16, 6, "/api/auth/register", {"phone": "12", "name": "x", "role": "client"}),
+        _req(17, 10, "/api/auth/sms/verify", {"phone": "+77010000001", "code": "777777"}),
+        _req(18, 10, "/api/auth/sms/verify", {"phone": "+77010000008", "code": "888888"}),
         _req(20, 7, "/api/auth/sms/change-phone", {"phone": "+77010000007", "code": "333333"}, actor=1, role="client"),
         _req(21, 8, "/api/auth/sms/change-phone", {"phone": "+77010000007", "code": "333333"}, actor=2, role="client"),
         _req(22, 9, "/api/auth/sms/change-phone", {"phone": "+77010000002", "code": "444444"}, actor=1, role="client"),
@@ -36,20 +38,17 @@ def _tables(spark):
         "route string, target_id long, query string, body string",
     )
     d = lambda code: hashlib.sha256(code.encode()).hexdigest()
-    otp = [
-        (1, T0 + dt.timedelta(minutes=2), "+77010000002", "send", d("111111")),
-        (2, T0 + dt.timedelta(minutes=2, seconds=30), "+77010000002", "verify", d("111111")),
-        (3, T0 + dt.timedelta(minutes=3), "+77010000005", "send", d("222222")),
-        (4, T0 + dt.timedelta(minutes=3, seconds=30), "+77010000005", "verify", d("222222")),
-        (5, T0 + dt.timedelta(minutes=4), "+77010000006", "send", d("555555")),
-        (6, T0 + dt.timedelta(minutes=4, seconds=30), "+77010000006", "verify", d("999999")),
-        (7, T0 + dt.timedelta(minutes=6), "+77010000007", "send", d("333333")),
-        (8, T0 + dt.timedelta(minutes=6, seconds=30), "+77010000007", "verify", d("333333")),
-        (9, T0 + dt.timedelta(minutes=8), "+77010000002", "send", d("444444")),
-        (10, T0 + dt.timedelta(minutes=8, seconds=30), "+77010000002", "verify", d("444444")),
+    sent = [
+        (1, T0 + dt.timedelta(minutes=2), "+77010000002", d("111111")),
+        (2, T0 + dt.timedelta(minutes=3), "87010000005", d("222222")),
+        (3, T0 + dt.timedelta(minutes=4), "+77010000006", d("555555")),
+        (4, T0 + dt.timedelta(minutes=6), "+77010000007", d("333333")),
+        (5, T0 + dt.timedelta(minutes=8), "+77010000002", d("444444")),
+        (6, T0 + dt.timedelta(minutes=9), "+77010000001", d("777777")),
+        (7, T0 + dt.timedelta(minutes=9), "+77010000008", d("888888")),
     ]
-    otp = spark.createDataFrame(otp, "seq long, ts timestamp, phone string, kind string, code_digest string")
-    return Tables(spark, {"app_users": users, "api_requests": api, "otp_events": otp})
+    sent = spark.createDataFrame(sent, "seq long, ts timestamp, phone string, code_digest string")
+    return Tables(spark, {"app_users": users, "api_requests": api, "sent_codes": sent})
 
 
 def test_register_users(spark):
@@ -61,6 +60,8 @@ def test_register_users(spark):
     assert got[14] == ("created", signups.NEW_ID_BASE + 14)
     assert got[15][0] == "unverified"
     assert got[16][0] == "invalid"
+    assert got[17] == ("login", 1)  # a known number needs no name or role
+    assert got[18] == ("invalid", None)
     users, cooks, couriers = signups.new_accounts(spark, _tables(spark))
     assert {r.id for r in cooks.select("user_id").withColumnRenamed("user_id", "id").collect()} == {signups.NEW_ID_BASE + 10}
     assert {r.user_id for r in couriers.collect()} == {signups.NEW_ID_BASE + 14}
@@ -70,7 +71,7 @@ def test_register_users(spark):
 def test_change_phones(spark):
     got = {r.request_id: (r.accepted, r.reason) for r in signups.change_phones(spark, _tables(spark)).collect()}
     assert got[20] == (True, None)
-    assert got[21] == (False, "number_taken")
+    assert got[21] == (False, "unverified")  # the code was used up by the first change
     assert got[22] == (False, "number_taken")
     after = {r.id: r.phone for r in signups.users_after_phone_changes(spark, _tables(spark)).collect()}
     assert after[1] == "+77010000007"
