@@ -220,7 +220,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranked = by_task.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
     runs = ranked.mapInPandas(places, "length int, task int, runs array<struct<nth: long, sequence: long, offset: long>>")
-    placed = pieces.join(runs, ["length", "task"]).withColumn(
+    # The places grow with the corpus, so they are never broadcast.
+    placed = pieces.join(runs.hint("merge"), ["length", "task"]).withColumn(
         "run", F.element_at(F.filter("runs", lambda r: r["nth"] <= F.col("nth")), -1)
     )
     sequence = F.col("run.sequence") + F.col("nth") - F.col("run.nth")

@@ -273,16 +273,17 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def training_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
     """A bounded sample of labelled texts, spread evenly by hash of their ids.
 
-    At most ``TRAIN_TOXIC`` toxic and ``TRAIN_CLEAN`` clean documents of at most ``TRAIN_CHARS`` characters.
+    At most ``TRAIN_TOXIC`` toxic and ``TRAIN_CLEAN`` clean documents of at most ``TRAIN_CHARS`` characters. Ids are chosen
+    first, so no other texts are moved. Of rows that share an id, the first text in order counts.
     """
     marked = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = documents.select("doc_id", "text").filter(F.length("text") <= TRAIN_CHARS).join(marked, "doc_id")
-    texts, toxic = [], []
-    for label, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN)):
-        rows = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).collect()
-        texts += [r["text"] for r in rows]
-        toxic += [label] * len(rows)
-    return texts, toxic
+    short = documents.filter(F.length("text") <= TRAIN_CHARS)
+    known = short.select("doc_id").distinct().join(marked, "doc_id").withColumn("place", F.xxhash64("doc_id"))
+    toxic, clean = (known.filter(F.col("toxic") == label).orderBy("place", "doc_id").limit(most) for label, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN)))
+    chosen = short.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    rows = chosen.groupBy("toxic", "place", "doc_id").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: (-r["toxic"], r["place"], r["doc_id"]))
+    return [r["text"] for r in rows], [r["toxic"] for r in rows]
 
 
 def toxicity_score(spark: SparkSession, text: str, model: ToxicityModel) -> Column:
