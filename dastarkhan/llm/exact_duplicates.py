@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dastarkhan.llm.tables import each_group, shuffle_partitions, stored
+from dastarkhan.llm.tables import each_group, shuffle_partitions, stored, texts_by_id
 
 FINGERPRINT_BITS = 48
 #: Documents whose fingerprints one sender gathers.
@@ -110,8 +110,9 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     owners = shuffle_partitions(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, sha string, sender string, owner long, place int, row int, n int, codes binary, repeated binary"
-    table = stored(texts.mapInPandas(_send(owners), schema), "fingerprints")
+    schema = "doc_id string, sha string, sender string, owner long, place int, row int, n int, codes binary, repeated binary"
+    sent = texts_by_id(documents).mapInPandas(_send(owners), schema)
+    table = stored(sent.withColumn("doc_id", F.col("doc_id").cast("long")), "fingerprints")
     answers = each_group(
         table.filter("n is not null").select("owner", "sender", "n", "codes", "repeated"), ["owner"], _answer(owners), "sender string, owner long, bitmap array<long>"
     )

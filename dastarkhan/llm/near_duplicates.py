@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dastarkhan.llm.components import connected_components
-from dastarkhan.llm.tables import each_group, shuffle_partitions, stored
+from dastarkhan.llm.tables import each_group, shuffle_partitions, stored, texts_by_id
 from dastarkhan.llm.words import mix, overlap, shingle_set
 
 MINIMA = 128
@@ -259,7 +259,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     features = stored(
-        texts.mapInPandas(_features, "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>"), "minhash"
+        texts_by_id(documents)
+        .mapInPandas(_features, "doc_id string, n_shingles long, set_key binary, bands array<long>, bits array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("long")),
+        "minhash",
     )
     named = features.filter("doc_id is not null and n_shingles > 0")
     same = named.groupBy("set_key").agg(F.min("doc_id").alias("twin"))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dastarkhan.llm.tables import stored
+from dastarkhan.llm.tables import stored, texts_by_id
 from dastarkhan.llm.tokens import encoder
 
 LEVELS = 128
@@ -186,8 +186,8 @@ def _pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
                         seen[len(part)] += 1
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInPandas(run, "doc_id long, piece int, start long, length int, ids binary, task int, nth long")
+    pieces = texts_by_id(documents).mapInPandas(run, "doc_id string, piece int, start long, length int, ids binary, task int, nth long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1) -> DataFrame:

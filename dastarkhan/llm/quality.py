@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dastarkhan.llm.tables import texts_by_id
 from dastarkhan.llm.words import mix, word_hashes
 
 #: Shortest passage, in words, that counts as repeated.
@@ -129,8 +130,8 @@ def check_quality(documents: DataFrame) -> DataFrame:
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = texts.mapInPandas(run, "doc_id long, " + ", ".join(f"{c} long" for c in counts))
+    measured = texts_by_id(documents).mapInPandas(run, "doc_id string, " + ", ".join(f"{c} long" for c in counts))
+    measured = measured.withColumn("doc_id", F.col("doc_id").cast("long"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     fits = (F.col("n_repeated") <= MOST_REPEATED * F.col("n_words")) & (F.col("longest_repeat") <= LONGEST_REPEAT)
     return measured.select("*", failed.alias("base_failed"), (~failed & fits).alias("kept"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dastarkhan.session import work_dir
 
@@ -22,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_by_id(documents: DataFrame) -> DataFrame:
+    """``doc_id, text`` for pandas, the ids as text: beside a missing id, pandas would round large numbers."""
+    return documents.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dastarkhan.llm.tables import shuffle_partitions
+from dastarkhan.llm.tables import shuffle_partitions, texts_by_id
 from dastarkhan.llm.tokens import encoder
 
 #: Tokens after which a shard is closed at the next document's end.
@@ -131,7 +131,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 held.append(np.append(encode(text), np.uint32(end_id)))
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
+                ids.append(doc_id and int(doc_id))
                 size += len(held[-1])
                 if size >= SHARD_TOKENS:
                     yield close()
@@ -141,7 +141,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.repartitionByRange(shuffle_partitions(documents.sparkSession), "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
-    rows.mapInPandas(run, FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
+    texts_by_id(rows).mapInPandas(run, FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -160,14 +160,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 for at in range(0, len(ends), 1000):
                     cut = slice(at, at + 1000)
                     found = [tokens[a:b].tobytes() for a, b in zip(starts[cut], ends[cut])]
-                    ids = pd.array(pd.Series(list(row.doc_ids[cut]), dtype="object"), dtype="Int64")
-                    yield pd.DataFrame({"part": row.part, "shard": row.shard, "doc_id": ids, "begin": starts[cut], "tokens": found})
+                    yield pd.DataFrame({"part": row.part, "shard": row.shard, "doc_id": row.doc_ids[cut], "begin": starts[cut], "tokens": found})
 
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_part"))
     inner = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = files.select("part", "shard", F.coalesce(F.sum("n_tokens").over(inner), F.lit(0)).alias("before_shard")).join(parts, "part")
-    read = files.mapInPandas(run, "part int, shard int, doc_id long, begin long, tokens binary")
+    named = files.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    read = named.mapInPandas(run, "part int, shard int, doc_id string, begin long, tokens binary")
     start = F.col("before_part") + F.col("before_shard") + F.col("begin")
-    return read.join(shards, ["part", "shard"]).select("doc_id", start.alias("start"), "tokens")
+    return read.join(shards, ["part", "shard"]).select(F.col("doc_id").cast("long").alias("doc_id"), start.alias("start"), "tokens")

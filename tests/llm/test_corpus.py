@@ -72,6 +72,22 @@ def test_exact_duplicates(documents):
     assert sum(r.kept for r in found) == len(size)
 
 
+def test_large_ids_beside_missing_ones(spark, tmp_path):
+    big = [2**60 + 1, 2**60 + 3, 2**60 + 5]
+    rows = spark.createDataFrame([(None, "same words"), *[(i, "same words") for i in big]], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(rows, str(tmp_path / "ids"), tokens.tokenizer_path())
+    results = [
+        near_duplicates.near_duplicate_groups(rows),
+        exact_duplicates.exact_duplicates(rows),
+        packing.pack_documents(rows, tokens.tokenizer_path()),
+        quality.check_quality(rows),
+        token_files.read_token_files(spark, str(tmp_path / "ids")),
+    ]
+    for found in results:
+        assert sorted(r.doc_id for r in found.select("doc_id").collect() if r.doc_id is not None) == big
+        assert found.count() == 4
+
+
 def test_golomb_codes_round_trip():
     rng = np.random.default_rng(1)
     for n in (1, 2, 500):
