@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from dastarkhan.functions.geo import cosine_law_km, haversine_km
 from dastarkhan.operators.geo_grid import nearest, within
+from dastarkhan.operators.letter_index import lookup, term_keys, text_keys
 from dastarkhan.operators.paging import page_per_key
 from dastarkhan.plans.views import attach_items, exists_in, people, with_items_only
+from dastarkhan.session import materialize
 from dastarkhan.sources.requests import query_param
 from dastarkhan.sources.tables import tables
 
 RADIUS_KM = 5.0
 PAGE = 20
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-# Distinct search filters are broadcast to the dish catalogue only up to this many.
-MAX_BROADCAST_FILTERS = 10_000
 
 
 def search_points(api_requests: DataFrame, route: str) -> DataFrame:
@@ -82,60 +82,70 @@ def _filter_key(search: Column, category: Column) -> Column:
     )
 
 
+def _matching_dishes(filters: DataFrame, dishes: DataFrame) -> DataFrame:
+    """``_f, dish_id`` for every search filter (``_f, search, category``) and the dishes it finds."""
+    term, category = F.lower("search"), F.col("category")
+    by_category = F.array(F.coalesce(F.concat(F.lit("category:"), category), F.lit("")))
+    terms = filters.select(F.col("_f").alias("term_id"), F.when(term.isNull(), by_category).otherwise(term_keys(term)).alias("keys"))
+    of_dish = F.array_compact(F.array(F.concat(F.lit("category:"), F.col("_dish_category"))))
+    keys = F.array_distinct(F.concat(text_keys(F.col("_name"), F.col("_description")), of_dish))
+    pairs = lookup(terms, dishes.select(F.col("dish_id").alias("text_id"), keys.alias("keys")))
+
+    pairs = pairs.select(F.col("term_id").alias("_f"), F.col("text_id").alias("dish_id")).join(filters, "_f").join(dishes, "dish_id")
+    wild = F.contains(term, F.lit("%")) | F.contains(term, F.lit("_"))
+    pattern = F.concat(F.lit("%"), F.replace(term, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+
+    def hit(text: str) -> Column:
+        return F.coalesce(F.when(wild, F.like(F.col(text), pattern)).otherwise(F.contains(F.col(text), term)), F.lit(False))
+
+    found = (category.isNull() | (F.col("_dish_category") == category)) & (term.isNull() | hit("_name") | hit("_description"))
+    return pairs.filter(found).select("_f", "dish_id")
+
+
 def nearest_dishes(spark: SparkSession, source, limit: int = PAGE) -> DataFrame:
     """Per client dish search with a position: the matching available dishes whose cooks are nearest.
 
-    Dishes of cooks without a position have no distance and come last, by dish id.
-    The search points and the (filter, dish) candidates are each hash-partitioned
-    once; every later use reads that same exchange.
+    Dishes of cooks without a position have no distance and come last, by dish id. Dishes are found by letter
+    groups and categories, then each point looks for the nearest cooks who offer one. The first ``limit`` cooks, in the order
+    of distance and first dish, are sure to have the first ``limit`` dishes.
     """
     t = tables(spark, source)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     points = search_points(t.api_requests, "/api/dishes")
     search = query_param("query", "search")
-    category = query_param("query", "category")
     points = points.select(
-        "point_id", "p_lat", "p_lng", F.when(search != "", search).alias("search"), category.alias("category")
+        "point_id", "p_lat", "p_lng", F.when(search != "", search).alias("search"), query_param("query", "category").alias("category")
     ).withColumn("_f", _filter_key(F.col("search"), F.col("category"))).repartition(n, "point_id")
-    filters = points.select("_f", F.col("search").alias("_term"), F.lower("search").alias("_lterm"), "category").distinct()
     dishes = t.dishes.filter(F.col("is_available")).select(
-        F.col("id").alias("dish_id"), "cook_id", F.lower("name").alias("_lname"), F.lower("description").alias("_ldesc"),
+        F.col("id").alias("dish_id"), "cook_id", F.lower("name").alias("_name"), F.lower("description").alias("_description"),
         F.col("category").alias("_dish_category"),
     )
+    dishes = dishes.repartition(n, "dish_id")
+    found = _matching_dishes(points.select("_f", "search", "category").distinct(), dishes.drop("cook_id"))
     cooks = t.app_users.select(F.col("id").alias("cook_id"), F.col("lat").cast("double").alias("c_lat"), F.col("lng").cast("double").alias("c_lng"))
-    dishes = dishes.join(cooks, "cook_id", "inner").repartition(n, "dish_id")
-    wild = F.col("_lterm").contains("%") | F.col("_lterm").contains("_")
-    pattern = F.concat(F.lit("%"), F.replace(F.col("_lterm"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-
-    def hit(text: str) -> Column:
-        return F.coalesce(F.when(wild, F.like(F.col(text), pattern)).otherwise(F.col(text).contains(F.col("_lterm"))), F.lit(False))
-
-    matches = (F.col("category").isNull() | (F.col("_dish_category") == F.col("category"))) & (
-        F.col("_term").isNull() | hit("_lname") | hit("_ldesc")
-    )
-    few = filters.count() <= MAX_BROADCAST_FILTERS
-    cand = dishes.join(F.broadcast(filters) if few else filters, matches, "inner").select(
-        "_f", "dish_id", "cook_id", "c_lat", "c_lng"
-    ).repartition(n, "dish_id")
-
-    located = nearest(points.select("point_id", "p_lat", "p_lng", "_f"), cand, limit, cosine_law_km, "dish_id", keys=("_f",))
-    located = located.select("point_id", "dish_id", "cook_id", "distance_km", "rank")
+    found = materialize(found.join(dishes.select("dish_id", "cook_id"), "dish_id").join(cooks, "cook_id"), "found-dishes")
+    placed = F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()
+
+    # No page shows more than the first ``limit`` dishes of a cook.
+    menus = page_per_key(found.filter(placed), ["_f", "cook_id"], [F.col("dish_id").asc()], limit, rank="_pos")
+    menus = menus.groupBy("_f", "cook_id", "c_lat", "c_lng").agg(F.sort_array(F.collect_list("dish_id")).alias("_dishes"))
+    menus = menus.withColumn("_first_dish", F.get("_dishes", F.lit(0)))
+    near = nearest(points.select("point_id", "p_lat", "p_lng", "_f"), menus, limit, cosine_law_km, "_first_dish", keys=("_f",))
+    near = near.select("point_id", "cook_id", "distance_km", F.explode("_dishes").alias("dish_id"))
+    located = page_per_key(near, ["point_id"], [F.col("distance_km").asc(), F.col("dish_id").asc()], limit)
+    located = located.select("point_id", "dish_id", "cook_id", "distance_km", F.col("rank").cast("int").alias("rank"))
 
     # Dishes without a cook position fill what is left of a page, by dish id.
-    unplaced = page_per_key(
-        cand.filter(F.col("c_lat").isNull() | F.col("c_lng").isNull()), ["_f"], [F.col("dish_id").asc()], limit, rank="_pos"
-    )
-    # With no radius a point gets min(limit, positioned candidates of its filter) positioned rows.
-    positioned = cand.filter(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()).groupBy("_f").agg(
-        F.least(F.count("*"), F.lit(limit)).alias("_placed")
-    )
-    short = points.select("point_id", "_f").join(positioned, "_f", "left").withColumn("_placed", F.coalesce("_placed", F.lit(0)))
+    unplaced = page_per_key(found.filter(~placed), ["_f"], [F.col("dish_id").asc()], limit, rank="_pos")
+    # With no radius a point gets min(limit, positioned dishes of its filter) positioned rows.
+    counts = found.filter(placed).groupBy("_f").agg(F.least(F.count("*"), F.lit(limit)).alias("_placed"))
+    short = points.select("point_id", "_f").join(counts, "_f", "left").withColumn("_placed", F.coalesce("_placed", F.lit(0)))
     short = short.filter(F.col("_placed") < limit)
     fill = short.join(unplaced, "_f", "inner").filter(F.col("_pos") <= F.lit(limit) - F.col("_placed")).select(
         "point_id", "dish_id", "cook_id", F.lit(None).cast("double").alias("distance_km"),
         (F.col("_placed") + F.col("_pos")).cast("int").alias("rank"),
     )
-    return located.select("point_id", "dish_id", "cook_id", "distance_km", F.col("rank").cast("int").alias("rank")).unionByName(fill)
+    return located.unionByName(fill)
 
 
 NEAREST_DISHES_SQL = """
