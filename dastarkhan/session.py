@@ -35,13 +35,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dasta
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is configured."""
+    """The session's checkpoint folder; a fresh local one only when none is configured and Spark runs on one machine."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if conf_dir and not current:
         spark.sparkContext.setCheckpointDir(conf_dir)
         current = spark.sparkContext.getCheckpointDir()
     if not conf_dir and not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = tempfile.mkdtemp(prefix="dastarkhan-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
         spark.sparkContext.setCheckpointDir(conf_dir)
