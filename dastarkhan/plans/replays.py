@@ -215,9 +215,11 @@ def payment_events(t) -> DataFrame:
         F.lit("payment").alias("kind"), "order_id", F.col("id").alias("payment_id"), F.lit(True).alias("body_ok"), "status",
         F.lit(None).cast("bigint").alias("actor_id"), F.lit(None).cast("string").alias("actor_role"),
     )
-    orders = t.food_orders.join(t.app_users.select(F.col("id").alias("cook_id")), "cook_id", "left_semi").select(
+    # Only opening a payment asks for the cook; money already on its way is settled without one.
+    cooks = t.app_users.select(F.col("id").alias("cook_id"), F.lit(True).alias("cook_exists"))
+    orders = t.food_orders.join(cooks, "cook_id", "left").select(
         F.col("id").alias("order_id"), F.col("client_id").alias("snap_client"), F.col("payment_status").alias("snap_pay_status"),
-        F.lit(True).alias("order_exists"),
+        F.lit(True).alias("order_exists"), F.coalesce("cook_exists", F.lit(False)).alias("cook_exists"),
     )
     all_events = snap_payments.unionByName(events).join(orders, "order_id", "left")
     return all_events.withColumn("fold_key", F.coalesce(F.col("order_id"), -F.col("source_id") - 1)).withColumn(
@@ -240,7 +242,7 @@ def _payment_folder():
         ok, changed = False, 0
         if kind == "open":
             ok = (
-                r["actor_role"] == "client" and bool(r["body_ok"]) and exists
+                r["actor_role"] == "client" and bool(r["body_ok"]) and exists and r["cook_exists"]
                 and _none(r["actor_id"]) == _none(r["snap_client"]) and st["pay_status"] != "paid"
             )
             if ok:

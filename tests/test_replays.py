@@ -57,5 +57,13 @@ def test_refunds_and_opens_alone_equal_their_jobs(spark, root):
     assert got == {r.request_id: r.accepted for r in payments.open_payments(spark, root).collect()}
 
 
+def test_payments_settle_after_the_cook_is_gone(spark, root):
+    t = only(spark, root, ["/api/payments/create", "/api/payments/:id/refund"])
+    rows = payments_lifecycle_rows(spark, t.with_tables(app_users=t.app_users.limit(0)))
+    assert not any(r.accepted for r in rows if r.kind == "open")
+    alone = {r.callback_id: r.accepted for r in payments.apply_payment_callbacks(spark, root).collect()}
+    assert {r.source_id: r.accepted for r in rows if r.kind == "callback"} == alone
+
+
 def payments_lifecycle_rows(spark, t):
     return replays.payment_lifecycle(spark, t).collect()
