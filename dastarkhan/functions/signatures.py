@@ -1,9 +1,10 @@
 """Provider callback signatures.
 
 Kaspi signs the concatenation of five body fields and a shared secret with
-SHA-256; that runs JVM-side with ``sha2``.  Halyk signs the body re-serialised
+SHA-256; that runs JVM-side with ``sha2``, but for bodies with a fraction, whose digits
+only a Python parser keeps.  Halyk signs the body re-serialised
 as compact JSON in its original key order with HMAC-SHA256.  Spark has no
-HMAC function and its JSON writers do not keep key order, so that one value is
+HMAC function and its JSON writers do not keep key order, so that value is
 computed by a small Arrow-batched pandas UDF.
 """
 
@@ -13,16 +14,21 @@ import hashlib
 import hmac
 import json
 import re
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dastarkhan.functions import json as J
 
 # Test secrets of the two payment providers.  Deployments pass their own.
 KASPI_SECRET = "kx-test-7d1f0c9a4b2e"
 HALYK_SECRET = "hx-test-3a9e5c1b7f20"
+SECRETS = {"kaspi": KASPI_SECRET, "halyk": HALYK_SECRET}
 
 # The Kaspi fields signed, in signing order.
 KASPI_SIGNED_FIELDS = ("merchant_id", "payment_id", "order_id", "amount", "timestamp")
@@ -30,22 +36,35 @@ KASPI_SIGNED_FIELDS = ("merchant_id", "payment_id", "order_id", "amount", "times
 
 def _field_text(body: Column, v: Column, field: str) -> Column:
     """A body field as JavaScript would interpolate it: text as written, 'null', or 'undefined' when absent."""
-    text = F.get_json_object(body, "$." + field)
-    # A fraction loses its last zeros when parsed, so its digits are taken from the body.
-    written = F.regexp_extract(body, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    text = F.when(~J.is_string(v, field) & text.rlike("[.eE]") & (written != ""), written).otherwise(text)
     return (
         F.when(J.is_null(v, field), F.lit("null"))
-        .when(J.present(v, field), text)
+        .when(J.present(v, field), F.get_json_object(body, "$." + field))
         .otherwise(F.lit("undefined"))
     )
 
 
+@F.pandas_udf(T.StringType())
+def _signed_fields(bodies: pd.Series) -> pd.Series:
+    """The signed fields of each body in a row, numbers with the digits they were sent with."""
+
+    def joined(text: str | None) -> str | None:
+        if text is None:
+            return None
+        found = json.loads(text, parse_float=str)
+        values = (found.get(f, "undefined") for f in KASPI_SIGNED_FIELDS)
+        return "".join(value if isinstance(value, str) else json.dumps(value, separators=(",", ":")) for value in values)
+
+    return bodies.map(joined).astype(object)
+
+
 def kaspi_expected(body: Column, secret: str = KASPI_SECRET) -> Column:
     """The signature Kaspi would send with this body; NULL unless the body is a JSON object."""
     v = J.parse(body)
-    parts = [_field_text(body, v, f) for f in KASPI_SIGNED_FIELDS]
-    return F.when(J.is_object(v), F.sha2(F.concat(*parts, F.lit(secret)), 256))
+    fields = F.concat(*[_field_text(body, v, f) for f in KASPI_SIGNED_FIELDS])
+    # Spark drops a fraction's last zeros when it parses one; only such bodies go to Python.
+    fraction = J.is_object(v) & reduce(or_, [J.is_number(v, f) & ~J.is_int(v, f) for f in KASPI_SIGNED_FIELDS])
+    written = _signed_fields(F.when(fraction, body))
+    return F.when(J.is_object(v), F.sha2(F.concat(F.coalesce(written, fields), F.lit(secret)), 256))
 
 
 def compact_json(text: str | None) -> str | None:
@@ -82,11 +101,12 @@ def halyk_expected(body: Column, secret: str = HALYK_SECRET) -> Column:
     return sign(body)
 
 
-def expected_signature(provider: Column, body: Column) -> Column:
+def expected_signature(provider: Column, body: Column, secrets: Mapping[str, str] = SECRETS) -> Column:
     """The expected signature for the callback's provider; NULL for other providers."""
-    return F.when(provider == "kaspi", kaspi_expected(body)).when(provider == "halyk", halyk_expected(body))
+    halyk = F.when(provider == "halyk", body)
+    return F.when(provider == "kaspi", kaspi_expected(body, secrets["kaspi"])).otherwise(halyk_expected(halyk, secrets["halyk"]))
 
 
-def signature_valid(provider: Column, body: Column, signature: Column) -> Column:
+def signature_valid(provider: Column, body: Column, signature: Column, secrets: Mapping[str, str] = SECRETS) -> Column:
     """The callback's signature equals the expected one exactly; false when either is NULL."""
-    return F.coalesce(signature == expected_signature(provider, body), F.lit(False))
+    return F.coalesce(signature == expected_signature(provider, body, secrets), F.lit(False))

@@ -7,10 +7,13 @@ Recipients must hold a push token (whether they are active is not checked).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dastarkhan.functions import json as J
+from dastarkhan.functions.signatures import SECRETS
 from dastarkhan.plans.payments import verified_callbacks
 from dastarkhan.sources.tables import tables
 
@@ -57,23 +60,23 @@ def event_notifications(events: DataFrame, users: DataFrame) -> DataFrame:
     return e.select("event_id", "user_id", "token", "kind", "order_id", title.alias("title"), body.alias("body"))
 
 
-def payment_notifications(spark: SparkSession, source) -> DataFrame:
+def payment_notifications(spark: SparkSession, source, secrets: Mapping[str, str] = SECRETS) -> DataFrame:
     """Notifications to the client of each order an accepted paid callback applies to."""
     t = tables(spark, source)
-    paid = verified_callbacks(t).filter(F.col("accepted") & (F.col("status") == "paid")).select("callback_id", "order_id")
+    paid = verified_callbacks(t, secrets).filter(F.col("accepted") & (F.col("status") == "paid")).select("callback_id", "order_id")
     paid = paid.join(t.food_orders.select(F.col("id").alias("order_id"), F.col("client_id").alias("user_id")), "order_id", "inner")
     paid = paid.join(recipients(t.app_users), "user_id", "inner").withColumn("kind", F.lit("paid"))
     title, body = _texts(F.col("kind"), F.col("order_id"))
     return paid.select("callback_id", "user_id", "token", "kind", "order_id", title.alias("title"), body.alias("body"))
 
 
-def notification_outbox(spark: SparkSession, source) -> DataFrame:
+def notification_outbox(spark: SparkSession, source, secrets: Mapping[str, str] = SECRETS) -> DataFrame:
     """Every push message due from the order events and the successful payment callbacks."""
     t = tables(spark, source)
     events = event_notifications(t.order_events.dropDuplicates(["event_id"]), t.app_users).select(
         F.lit("event").alias("source"), F.col("event_id").alias("source_id"), "user_id", "token", "kind", "order_id", "title", "body"
     )
-    payments = payment_notifications(spark, t).select(
+    payments = payment_notifications(spark, t, secrets).select(
         F.lit("callback").alias("source"), F.col("callback_id").alias("source_id"), "user_id", "token", "kind", "order_id", "title", "body"
     )
     return events.unionByName(payments)

@@ -12,12 +12,13 @@ the state-dependent decision runs in the fold, one small step per command.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dastarkhan.functions import json as J
-from dastarkhan.functions.signatures import signature_valid
+from dastarkhan.functions.signatures import SECRETS, signature_valid
 from dastarkhan.functions.text import is_http_url
 from dastarkhan.operators.keyed_fold import fold_sessions
 from dastarkhan.plans.lifecycle import CLIENT_MOVES, COOK_MOVES, COURIER_MOVES, FINAL_STATUSES, STATUSES
@@ -179,7 +180,7 @@ def replay_order_commands(spark: SparkSession, source) -> DataFrame:
 # ---------------------------------------------------------------- payments
 
 
-def payment_events(t) -> DataFrame:
+def payment_events(t, secrets: Mapping[str, str] = SECRETS) -> DataFrame:
     """Payment requests, callbacks, refunds and the snapshot's payments of each order, as one ordered table."""
     v = F.col("v")
     opens = commands(t.api_requests, "POST", "/api/payments/create").select(
@@ -193,7 +194,7 @@ def payment_events(t) -> DataFrame:
     cb = cb.select(
         F.lit(1).alias("rank"), F.col("received_at").alias("at"), F.col("callback_id").alias("source_id"),
         F.lit("callback").alias("kind"), "order_id", F.lit(None).cast("bigint").alias("payment_id"),
-        (F.col("parsed") & signature_valid(F.col("provider"), F.col("body"), F.col("signature"))).alias("body_ok"),
+        (F.col("parsed") & signature_valid(F.col("provider"), F.col("body"), F.col("signature"), secrets)).alias("body_ok"),
         provider_status().alias("status"),
         F.lit(None).cast("bigint").alias("actor_id"), F.lit(None).cast("string").alias("actor_role"),
     )
@@ -274,9 +275,9 @@ def _payment_folder():
     return step
 
 
-def payment_lifecycle(spark: SparkSession, source) -> DataFrame:
+def payment_lifecycle(spark: SparkSession, source, secrets: Mapping[str, str] = SECRETS) -> DataFrame:
     """Replay payment requests, callbacks and refunds per order as one ordered fold; one outcome per event."""
-    events = payment_events(tables(spark, source))
+    events = payment_events(tables(spark, source), secrets)
     out = fold_sessions(
         events, "fold_key", ("rank", "at", "src_order", "source_id"), _payment_folder,
         "source string, source_id long, order_id long, kind string, accepted boolean, payments_changed int, payment_status_after string",

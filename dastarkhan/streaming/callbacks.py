@@ -13,12 +13,13 @@ Unparseable, forged and unmapped callbacks go to quarantine.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dastarkhan.functions.signatures import signature_valid
-from dastarkhan.plans.payments import ANY_PROVIDER_STATUSES, _lookup, callbacks
+from dastarkhan.functions.signatures import SECRETS, signature_valid
+from dastarkhan.plans.payments import callbacks, provider_status
 from dastarkhan.sources.tables import Tables, tables
 from dastarkhan.streaming.runtime import ChangeLog, job_dir, run_available, start, stream_table
 
@@ -29,12 +30,12 @@ DECISION_SCHEMA = (
 )
 
 
-def _checked(stream: DataFrame, spark: SparkSession) -> DataFrame:
+def _checked(stream: DataFrame, spark: SparkSession, secrets: Mapping[str, str]) -> DataFrame:
     c = callbacks(Tables(spark, {"payment_callbacks": stream}))
     return c.withColumns(
         {
-            "verified": F.col("parsed") & signature_valid(F.col("provider"), F.col("body"), F.col("signature")),
-            "status": _lookup(ANY_PROVIDER_STATUSES, F.col("raw_status")),
+            "verified": F.col("parsed") & signature_valid(F.col("provider"), F.col("body"), F.col("signature"), secrets),
+            "status": provider_status(),
         }
     ).withColumn("applied", F.col("verified") & F.col("status").isNotNull() & F.col("order_id").isNotNull())
 
@@ -44,13 +45,14 @@ def decisions_log(out: str) -> ChangeLog:
 
 
 def payment_callback_ingest(
-    spark: SparkSession, source: str, output: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, files_per_trigger: int | None = None,
+    secrets: Mapping[str, str] = SECRETS,
 ) -> DataFrame:
     """Run the callback stream over everything available; return the final state of every payment touched."""
     out = job_dir(spark, "payment-callbacks", output)
     log = decisions_log(out)
     t = tables(spark, source)
-    checked = _checked(stream_table(spark, source, "payment_callbacks", files_per_trigger), spark)
+    checked = _checked(stream_table(spark, source, "payment_callbacks", files_per_trigger), spark, secrets)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         batch.filter(~F.col("applied")).select("callback_id", "received_at", "provider", "body", "signature").write.mode(
