@@ -6,8 +6,11 @@
 
 from __future__ import annotations
 
+import os
 import sys
 
+from pyspark.sql import SparkSession
+
 from dastarkhan.jobs import all_jobs
 from dastarkhan.session import local_session
 
@@ -21,9 +24,13 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 2
     name, source, output = argv
-    spark = local_session()
+    # spark-submit brings a session of its own, with the cluster's settings.
+    spark = SparkSession.builder.getOrCreate() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
     result = jobs[name](spark, source)
-    if isinstance(result, tuple):
+    if isinstance(result, dict):
+        for name, table in result.items():
+            table.write.mode("overwrite").parquet(f"{output}/{name}.parquet")
+    elif isinstance(result, tuple):
         for i, part in enumerate(result):
             part.write.mode("overwrite").parquet(f"{output}/part{i}")
     else:

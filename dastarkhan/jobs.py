@@ -9,11 +9,13 @@ from dastarkhan.plans import (
     audits,
     catalog,
     couriers,
+    duplicate_accounts,
     geo,
     lifecycle,
     menu_edits,
     notifications,
     payments,
+    planning,
     quality,
     replays,
     reports,
@@ -23,11 +25,12 @@ from dastarkhan.plans import (
     supply,
     views,
 )
-from dastarkhan.streaming import callbacks, events, orders, otp, pings, tracking
+from dastarkhan.streaming import callbacks, events, live_periods, orders, otp, pings, status_history, tracking
 
 MODULES = (
     reports, views, accounts, catalog, admin, lifecycle, menu_edits, account_edits, payments, quality, audits,
     couriers, notifications, geo, sign_in_codes, signups, replays, snapshots, supply,
+    planning, duplicate_accounts,
 )
 STREAMS = {
     "ingest_courier_pings": pings.ingest_courier_pings,
@@ -35,6 +38,8 @@ STREAMS = {
     "stream_order_status": orders.stream_order_status,
     "payment_callback_ingest": callbacks.payment_callback_ingest,
     "stream_otp_audit": otp.stream_otp_audit,
+    "courier_live_periods": live_periods.courier_live_periods,
+    "order_status_history": status_history.order_status_history,
     "stream_tracking_feed": tracking.stream_tracking_feed,
 }
 
