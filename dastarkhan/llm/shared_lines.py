@@ -20,6 +20,9 @@ from dastarkhan.llm.words import mix
 #: Words that a shared passage must have to be removed.
 LEAST_WORDS = 40
 
+#: What the pattern \\s matches.
+_BLANKS = " \t\n\x0b\f\r"
+
 _RUNS = "array<struct<key: bigint, first: int, last: int>>"
 
 
@@ -77,6 +80,30 @@ def _lines(text: str) -> Column:
     )
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """What is left of a text without the lines of ``spans``, and the numbers of those lines; blank lines stay."""
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        first, last = (spans.values.field(name).to_numpy() for name in ("first", "last"))
+        ends = spans.offsets.to_numpy()
+        rest, gone = [], []
+        for i, text in enumerate(texts.to_pylist()):
+            if text is None:
+                rest.append(None)
+                gone.append([])
+                continue
+            lines = text.split("\n")
+            own = slice(ends[i], ends[i + 1])
+            opened = np.bincount(first[own], minlength=len(lines) + 1) - np.bincount(last[own] + 1, minlength=len(lines) + 1)
+            out = [covered and bool(line.strip(_BLANKS)) for line, covered in zip(lines, np.cumsum(opened) > 0)]
+            rest.append("\n".join(line for line, is_out in zip(lines, out) if not is_out))
+            gone.append(np.flatnonzero(out))
+        found = [pa.array(rest, pa.string()), pa.array(gone, pa.list_(pa.int32()))]
+        return pa.StructArray.from_arrays(found, ["text", "removed_lines"])
+
+    return F.arrow_udf(cut, "struct<text: string, removed_lines: array<int>>")(text, spans)
+
+
 def remove_shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` without the passages of whole lines that an earlier document has too.
 
@@ -92,19 +119,11 @@ def remove_shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS)
     first = runs.groupBy("key").agg(F.min("doc").alias("holder"), F.max("doc").alias("other")).filter("holder < other").drop("other")
     shared = runs.join(first, "key").filter("holder < doc")
     spans = shared.groupBy(F.col("doc").alias("known")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    numbers = F.array_distinct(F.flatten(F.transform("spans", lambda x: F.sequence(x["first"], x["last"]))))
-    removed = spans.select("known", numbers.alias("numbers"))
 
     names = [c for c in documents.columns if c.lower() != "removed_lines"]
     rows = documents.select(F.struct(*names).alias("row"), doc.alias("own"))
-    rows = rows.join(removed, F.col("own") == F.col("known"), "left")
-    lines = F.transform(
-        F.split("row.text", "\n"),
-        lambda line, i: F.struct(line.alias("line"), i.alias("number"), (F.array_contains("numbers", i) & line.rlike(r"\S")).alias("gone")),
-    )
-    rest = F.array_join(F.transform(F.filter(lines, lambda x: ~x["gone"]), lambda x: x["line"]), "\n")
-    gone = F.transform(F.filter(lines, lambda x: x["gone"]), lambda x: x["number"])
-    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(rest).alias("text")
-    none = F.array().cast("array<int>")
-    removed_lines = F.when(F.col("numbers").isNull(), none).otherwise(gone).alias("removed_lines")
-    return rows.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in names], removed_lines)
+    rows = rows.join(spans, F.col("own") == F.col("known"), "left")
+    # Only texts that lose lines go to Python.
+    rows = rows.withColumn("left", _without(F.when(F.col("spans").isNotNull(), F.col("row.text")), F.col("spans")))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("left.text")).alias("text")
+    return rows.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in names], "left.removed_lines")

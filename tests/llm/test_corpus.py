@@ -205,6 +205,14 @@ def _without_shared_passages(spark, texts):
     return [r.text for r in shared_lines.remove_shared_passages(rows).orderBy("doc_id").collect()]
 
 
+def test_shared_passages_of_long_texts(spark):
+    # Made-up texts of very many short lines.
+    text = "\n".join(f"line {i}" for i in range(200_000))
+    rows = spark.createDataFrame([(1, text), (2, text + "\n\nown"), (3, text)], "doc_id long, text string")
+    left = {r.doc_id: (len(r.text), len(r.removed_lines)) for r in shared_lines.remove_shared_passages(rows).collect()}
+    assert left == {1: (len(text), 0), 2: (4, 200_000), 3: (0, 200_000)}
+
+
 def test_shared_passages_of_lines_first_seen_apart(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(15)) for x in "abcd")
     menu = "\n".join([a, b, c, d])
