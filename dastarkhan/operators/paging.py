@@ -43,3 +43,8 @@ def page_per_key(
 def newest_first(ts: str = "created_at", tiebreak: str = "id") -> list[Column]:
     """created_at descending with NULL first, then id ascending."""
     return [F.col(ts).desc_nulls_first(), F.col(tiebreak).asc()]
+
+
+def listed(rows: DataFrame, column: str, ids: Sequence[int] | None) -> DataFrame:
+    """The rows whose ``column`` is one of ``ids``; all of them without a list."""
+    return rows if ids is None else rows.filter(F.col(column).isin(*ids))

@@ -6,30 +6,32 @@ push audiences.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dastarkhan.functions.geo import valid_position
 from dastarkhan.functions.text import contains_term
-from dastarkhan.operators.paging import page
+from dastarkhan.operators.paging import listed, page
 from dastarkhan.sources.tables import tables
 
 PUBLIC_USER_FIELDS = ("id", "phone", "name", "role", "avatar_url", "rating", "created_at")
 
 
-def user_directory(spark: SparkSession, source) -> DataFrame:
-    """Every user's public account fields, as stored."""
-    return tables(spark, source).app_users.select(*PUBLIC_USER_FIELDS)
+def user_directory(spark: SparkSession, source, ids: Sequence[int] | None = None) -> DataFrame:
+    """Every (listed) user's public account fields, as stored."""
+    return listed(tables(spark, source).app_users, "id", ids).select(*PUBLIC_USER_FIELDS)
 
 
 USER_DIRECTORY_SQL = "SELECT id, phone, name, role, avatar_url, rating, created_at FROM app_users"
 
 
-def cook_profile_view(spark: SparkSession, source) -> DataFrame:
+def cook_profile_view(spark: SparkSession, source, ids: Sequence[int] | None = None) -> DataFrame:
     """Account fields with the cook profile, for every user that has one, whatever the role."""
     t = tables(spark, source)
     p = t.cook_profiles.withColumnRenamed("user_id", "id")
-    return t.app_users.join(p, "id", "inner").select(
+    return listed(t.app_users, "id", ids).join(p, "id", "inner").select(
         "id", "phone", "name", "avatar_url", "rating", "lat", "lng", "bio", "speciality", "is_online",
         "work_start", "work_end", "total_orders", "total_earned",
     )
@@ -45,8 +47,8 @@ _COOK_PROFILE = ("bio", "speciality", "is_online", "work_start", "work_end", "to
 _COURIER_PROFILE = ("is_online", "total_deliveries", "total_earned", "vehicle_type", "updated_at")
 
 
-def user_profiles(spark: SparkSession, source) -> DataFrame:
-    """Each user with the cook or courier profile that matches their current role, else NULL."""
+def user_profiles(spark: SparkSession, source, ids: Sequence[int] | None = None) -> DataFrame:
+    """Each (listed) user with the cook or courier profile that matches their current role, else NULL."""
     t = tables(spark, source)
     cook = t.cook_profiles.select(
         F.col("user_id").alias("id"), F.struct(*_COOK_PROFILE).alias("_cook")
@@ -54,7 +56,7 @@ def user_profiles(spark: SparkSession, source) -> DataFrame:
     courier = t.courier_profiles.select(
         F.col("user_id").alias("id"), F.struct(*_COURIER_PROFILE).alias("_courier")
     )
-    u = t.app_users.join(cook, "id", "left").join(courier, "id", "left")
+    u = listed(t.app_users, "id", ids).join(cook, "id", "left").join(courier, "id", "left")
     return u.select(
         "id", "phone", "name", "role", "avatar_url", "rating", "is_active", "created_at", "updated_at", "lat", "lng",
         F.when(F.col("role") == "cook", F.col("_cook")).alias("cook_profile"),

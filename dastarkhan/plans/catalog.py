@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dastarkhan.functions.text import contains_term
-from dastarkhan.operators.paging import newest_first, page, page_per_key
+from dastarkhan.operators.paging import listed, newest_first, page, page_per_key
 from dastarkhan.sources.tables import tables
 
 
@@ -59,13 +61,16 @@ QUALIFY rank <= 20
 """
 
 
-def cook_menu(spark: SparkSession, source) -> DataFrame:
-    """Every dish, available or not, with how many delivered order lines it appears on."""
+def cook_menu(spark: SparkSession, source, ids: Sequence[int] | None = None) -> DataFrame:
+    """Every dish of all or the listed cooks, available or not, with how many delivered order lines it appears on."""
     t = tables(spark, source)
     delivered = t.food_orders.filter(F.col("status") == "delivered").select(F.col("id").alias("order_id"))
     lines = t.order_lines.join(delivered, "order_id", "left_semi")
+    dishes = listed(t.dishes, "cook_id", ids)
+    if ids is not None:
+        lines = lines.join(dishes.select(F.col("id").alias("dish_id")), "dish_id", "left_semi")
     counts = lines.groupBy(F.col("dish_id").alias("id")).agg(F.count("*").alias("times_ordered"))
-    d = t.dishes.join(counts, "id", "left").withColumn(
+    d = dishes.join(counts, "id", "left").withColumn(
         "times_ordered", F.coalesce("times_ordered", F.lit(0).cast("bigint"))
     )
     order = [F.col("category").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc()]
@@ -89,10 +94,10 @@ _MENU_FIELDS = (
 )
 
 
-def cook_storefront(spark: SparkSession, source, menu_size: int = 20) -> DataFrame:
-    """Each cook's public page: profile and up to 20 available dishes, most ordered first."""
+def cook_storefront(spark: SparkSession, source, menu_size: int = 20, ids: Sequence[int] | None = None) -> DataFrame:
+    """Each (listed) cook's public page: profile and up to 20 available dishes, most ordered first."""
     t = tables(spark, source)
-    cooks = t.app_users.filter(F.col("role") == "cook").select("id", "name", "avatar_url", "rating", "created_at")
+    cooks = listed(t.app_users, "id", ids).filter(F.col("role") == "cook").select("id", "name", "avatar_url", "rating", "created_at")
     cooks = cooks.join(
         t.cook_profiles.select(
             F.col("user_id").alias("id"), "bio", "speciality", "is_online", "work_start", "work_end", "total_orders"
@@ -100,7 +105,7 @@ def cook_storefront(spark: SparkSession, source, menu_size: int = 20) -> DataFra
         "id",
         "inner",
     )
-    available = t.dishes.filter(F.col("is_available"))
+    available = listed(t.dishes, "cook_id", ids).filter(F.col("is_available"))
     top = page_per_key(
         available, ["cook_id"], [F.col("total_ordered").desc_nulls_last(), F.col("id").asc()], menu_size, rank="_pos"
     )

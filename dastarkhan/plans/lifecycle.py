@@ -44,7 +44,11 @@ COURIER_MOVES = frozenset({("ready", "picked_up"), ("picked_up", "delivered")})
 # so a rerun of the same journal produces the same ids.  Snapshot ids are
 # serial integers far below this base.
 NEW_ID_BASE = 1_000_000_000_000
-LINE_ID_FACTOR = 10_000
+# More lines than a cart can have, since no dish may occur in it twice.
+LINE_ID_FACTOR = 1_000_000
+
+# The largest total that an order can hold; larger carts are refused.
+TOTAL_TYPE = "decimal(12,2)"
 
 URL_PATTERN = r"^https?://[^\s/$.?#][^\s]*$"
 
@@ -120,6 +124,7 @@ def _priced(t) -> DataFrame:
         .when(F.col("_distinct") < F.col("_n"), "duplicate_dish")
         .when(F.col("_owned") < F.col("_n"), "dish_not_found")
         .when(F.col("_ready") < F.col("_n"), "dish_unavailable")
+        .when(F.col("_total").try_cast(TOTAL_TYPE).isNull(), "total_too_large")
     )
     return out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
@@ -130,7 +135,7 @@ def price_carts(spark: SparkSession, source) -> DataFrame:
     acc = F.col("accepted")
     return p.select(
         "request_id", "accepted", "client_id", "cook_id",
-        F.when(acc, F.col("_total").try_cast("decimal(12,2)")).alias("total_price"),
+        F.when(acc, F.col("_total").try_cast(TOTAL_TYPE)).alias("total_price"),
         F.when(acc, F.col("_n").cast("int")).alias("line_count"),
         "reason",
     )
@@ -147,14 +152,14 @@ def orders_from_carts(spark: SparkSession, source) -> tuple[DataFrame, DataFrame
     order_id = (F.lit(NEW_ID_BASE) + F.col("request_id")).cast("bigint")
     orders = p.select(
         order_id.alias("id"), "client_id", "cook_id", F.lit(None).cast("bigint").alias("courier_id"),
-        F.lit("pending").alias("status"), F.col("_total").try_cast("decimal(10,2)").alias("total_price"),
+        F.lit("pending").alias("status"), F.col("_total").try_cast(TOTAL_TYPE).alias("total_price"),
         "delivery_address", "comment", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         F.lit("cash").alias("payment_method"), F.lit("pending").alias("payment_status"),
     )
     items = p.select("request_id", F.posexplode("_items").alias("pos", "item")).select(
         "request_id", "pos",
         F.try_variant_get("item", "$.dish_id", "bigint").alias("dish_id"),
-        F.try_variant_get("item", "$.quantity", "int").alias("quantity"),
+        F.try_variant_get("item", "$.quantity", "bigint").alias("quantity"),
     )
     lines = items.join(t.dishes.select(F.col("id").alias("dish_id"), F.col("price").alias("price_at_order")), "dish_id")
     lines = lines.select(

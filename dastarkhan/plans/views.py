@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dastarkhan.operators.items import items as build_items
-from dastarkhan.operators.paging import newest_first, page, page_per_key
+from dastarkhan.operators.paging import listed, newest_first, page, page_per_key
 from dastarkhan.sources.tables import tables
 
 
@@ -50,11 +50,11 @@ def attach_items(orders: DataFrame, t, fields: Sequence[str]) -> DataFrame:
     return orders.join(it.withColumnRenamed("order_id", "id"), "id", "inner")
 
 
-def order_details(spark: SparkSession, source) -> DataFrame:
-    """Every order with its parties' names and contacts and its items."""
+def order_details(spark: SparkSession, source, ids: Sequence[int] | None = None) -> DataFrame:
+    """Every order, or those listed, with its parties' names and contacts and its items."""
     t = tables(spark, source)
     u = t.app_users
-    o = t.food_orders.select("id", "status", "total_price", "created_at", "client_id", "cook_id", "courier_id")
+    o = listed(t.food_orders, "id", ids).select("id", "status", "total_price", "created_at", "client_id", "cook_id", "courier_id")
     o = o.join(people(u, "client", ("name", "phone")), "client_id", "inner")
     o = o.join(people(u, "cook", ("name", "avatar_url")), "cook_id", "inner")
     o = o.join(people(u, "courier", ("name", "phone")), "courier_id", "left")
@@ -343,11 +343,11 @@ QUALIFY rank <= 20
 """
 
 
-def courier_active_order(spark: SparkSession, source) -> DataFrame:
-    """The picked-up order each courier carries (lowest id if several), with contacts and items."""
+def courier_active_order(spark: SparkSession, source, ids: Sequence[int] | None = None) -> DataFrame:
+    """The picked-up order each courier, or each one listed, carries (lowest id if several), with contacts and items."""
     t = tables(spark, source)
     u = t.app_users
-    o = t.food_orders.filter((F.col("status") == "picked_up") & F.col("courier_id").isNotNull())
+    o = listed(t.food_orders, "courier_id", ids).filter((F.col("status") == "picked_up") & F.col("courier_id").isNotNull())
     o = with_items_only(exists_in(exists_in(o, u, "client_id"), u, "cook_id"), t.order_lines, t.dishes)
     first = o.groupBy("courier_id").agg(F.min("id").alias("id"))
     o = t.food_orders.join(first.drop("courier_id"), "id", "left_semi").select(
@@ -374,14 +374,14 @@ QUALIFY row_number() OVER (PARTITION BY o.courier_id ORDER BY o.id) = 1
 """
 
 
-def user_recent_orders(spark: SparkSession, source, limit: int = 5) -> DataFrame:
-    """Each user's newest orders in any role they hold on the order, each order once."""
+def user_recent_orders(spark: SparkSession, source, limit: int = 5, ids: Sequence[int] | None = None) -> DataFrame:
+    """Each (listed) user's newest orders in any role they hold on the order, each order once."""
     t = tables(spark, source)
     o = t.food_orders.select(
         F.col("id").alias("order_id"), "status", "total_price", "created_at",
         F.explode(F.array_distinct(F.array_compact(F.array("client_id", "cook_id", "courier_id")))).alias("user_id"),
     )
-    o = o.join(t.app_users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    o = listed(o, "user_id", ids).join(t.app_users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     ranked = page_per_key(o, ["user_id"], newest_first("created_at", "order_id"), limit)
     return ranked.select("user_id", "order_id", "status", "total_price", "created_at", "rank")
 

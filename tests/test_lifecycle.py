@@ -143,3 +143,16 @@ def test_event_feed_is_written_in_order_by_several_tasks(spark, tmp_path):
     files = sorted((tmp_path / "feed").glob("part-*.json"))
     ids = [json.loads(line)["source_request_id"] for f in files for line in f.read_text().splitlines()]
     assert len(files) > 1 and ids == list(range(1000))
+
+
+def test_cart_with_a_total_beyond_the_column_is_refused(spark):
+    # Made-up carts.
+    body = '{"cook_id": 1, "delivery_address": "x", "items": [{"dish_id": 1, "quantity": %d}]}'
+    requests = spark.createDataFrame([(1, 5, body % 3_000_000_000), (2, 5, body % 30_000_000_000)], "request_id long, actor_id long, body string")
+    requests = requests.selectExpr("*", "'client' as actor_role", "'POST' as method", "'/api/orders' as route", "timestamp'2024-03-26' as received_at")
+    dishes = spark.createDataFrame([(1, 1, True)], "id long, cook_id long, is_available boolean").selectExpr("*", "1.5BD as price")
+    source = {"api_requests": requests, "dishes": dishes}
+    got = {r.request_id: (r.accepted, r.total_price, r.reason) for r in lifecycle.price_carts(spark, source).collect()}
+    assert got == {1: (True, 4_500_000_000, None), 2: (False, None, "total_too_large")}
+    orders, lines = lifecycle.orders_from_carts(spark, source)
+    assert orders.first().total_price == 4_500_000_000 and lines.first().quantity == 3_000_000_000
