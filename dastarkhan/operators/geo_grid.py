@@ -6,12 +6,11 @@ that can hold anything within a given distance (its *cover*), and the two meet
 on an equi-join of cell ids, followed by the exact distance test.
 
 * ``within`` -- all candidates within a fixed radius of each point.
-* ``nearest`` -- the ``k`` nearest candidates of each point, with no radius.
-  Per point it picks the finest level whose 3x3 block of cells around the
-  point already holds ``k`` candidates (from per-cell counts), bounds the
-  k-th distance by the block's farthest corner, and searches the cover of
-  that bound.  Work per point stays proportional to the local density instead
-  of to the number of candidates.
+* ``nearest`` -- the ``k`` nearest candidates of each point, with or without a radius.
+  Each point belongs to the finest cell around it that holds ``k`` candidates, its
+  *tile*; the k-th candidate is then no farther than the tile is wide. The candidates within
+  that distance of a tile are listed once for all its points, so no pairs are shuffled but those
+  of the result, and work per point stays proportional to the local density.
 
 Covers handle the poles (a cap holding a pole takes every column) and the
 antimeridian (columns wrap).  Distances depend only on the unit vector of a
@@ -24,13 +23,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dastarkhan.functions.geo import EARTH_RADIUS_KM
+from dastarkhan.operators.paging import page_per_key
 
 MAX_LEVEL = 13  # finest radius-search level: cells of about 0.044 degrees (4.9 km of latitude)
 NEAREST_MAX_LEVEL = 20  # finest nearest-search level: cells of about 0.00034 degrees (38 m)
+LISTED = 4096  # candidates of one cell in one list; crowded cells are spread over several lists
+ROUNDING_KM = 1e-3  # more than any distance formula errs by
 
 
 def _lvl(level) -> Column:
@@ -123,8 +125,39 @@ def _parallelism(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _levels() -> list[int]:
-    return list(range(NEAREST_MAX_LEVEL, -1, -1))
+def _around(fine: Column, level: Column) -> Column:
+    """Row or column of the ``level``'s cell around a cell of the finest level."""
+    return F.call_function("shiftright", fine, F.lit(NEAREST_MAX_LEVEL) - level)
+
+
+def _unit_vector(lat: Column, lng: Column) -> list[Column]:
+    p, l = F.radians(lat.cast("double")), F.radians(lng.cast("double"))
+    return [(F.cos(p) * F.cos(l)).alias("_x"), (F.cos(p) * F.sin(l)).alias("_y"), F.sin(p).alias("_z")]
+
+
+def _closest(listed: Column, k: int) -> Column:
+    """Of the listed candidates, the ``k`` closest to the point and all that rounding cannot tell from the last of them."""
+
+    def chord2(c: Column) -> Column:
+        x, y, z = (F.col(f"_p{a}") - c[f"_{a}"] for a in "xyz")
+        return x * x + y * y + z * z
+
+    last = F.element_at(F.sort_array(F.transform(listed, chord2)), F.least(F.lit(k), F.size(listed)))
+    limit = F.pow(F.sqrt(last) + F.lit(ROUNDING_KM / EARTH_RADIUS_KM), F.lit(2.0))
+    # As a lambda variable the limit is computed once, not for every candidate.
+    return F.flatten(F.transform(F.array(limit), lambda most: F.filter(listed, lambda c: chord2(c) <= most)))
+
+
+def _tile_reach(distance: Callable[[Column, Column, Column, Column], Column], radius_km: float | None) -> tuple[Column, Column, Column]:
+    """Centre of the tile ``L, _row, _col``, and how far from it a candidate can be one of the nearest of a point in the tile."""
+    d, whole = cell_size(F.col("L")), F.lit(math.pi * EARTH_RADIUS_KM)
+    south, west = F.col("_row") * d - 90.0, F.col("_col") * d - 180.0
+    north, east = south + d, west + d
+    lat, lng = south + d / 2, west + d / 2
+    width = F.greatest(distance(south, west, north, east), distance(south, west, south, east), distance(north, west, north, east))
+    bound = width * 1.000001 if radius_km is None else F.least(width * 1.000001, F.lit(radius_km))
+    reach = bound + F.greatest(distance(lat, lng, south, west), distance(lat, lng, north, west)) * 1.000001 + ROUNDING_KM
+    return lat, lng, F.when(d >= 30.0, whole).otherwise(F.least(reach, whole))
 
 
 def nearest(
@@ -134,55 +167,59 @@ def nearest(
     distance: Callable[[Column, Column, Column, Column], Column],
     tiebreak: str,
     keys: tuple[str, ...] = (),
+    radius_km: float | None = None,
 ) -> DataFrame:
     """For each point, the ``k`` positioned candidates nearest to it (ties by ``tiebreak``), as ``distance_km, rank``.
 
     ``points``: ``point_id, p_lat, p_lng`` and ``keys``; ``candidates``: ``c_lat, c_lng``,
-    ``tiebreak`` and ``keys``.  Points with fewer than ``k`` candidates get all of them.
+    ``tiebreak`` and ``keys``, which are never NULL.  Points with fewer than ``k`` candidates,
+    within ``radius_km`` if given, get all of them.
     """
-    # Expanding every row into many cells is CPU work; spread both sides over the cluster first.
-    cand = candidates.filter(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull())
-    clat, clng = canonical(F.col("c_lat"), F.col("c_lng"))
-    cand = cand.withColumns({"_clat": clat, "_clng": clng})
-    levels = F.array(*[F.lit(L) for L in _levels()])
-    # Every candidate in its cell at every level; per-cell counts are one partial aggregate.
-    located = cand.withColumn("L", F.explode(levels)).withColumns(
-        {"_row": _row(F.col("_clat"), F.col("L")), "_col": _col(F.col("_clng"), F.col("L"))}
-    ).drop("_clat", "_clng")
-    counts = located.groupBy(*keys, "L", "_row", "_col").agg(F.count("*").alias("n"))
-
-    # Each point's 3x3 block of cells at every level with at least three columns (no cell repeats),
-    # and how many candidates each block holds.
-    plat, plng = canonical(F.col("p_lat"), F.col("p_lng"))
-    block_levels = F.array(*[F.lit(L) for L in _levels() if L >= 2])
-    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
-    pl = points.select("point_id", *keys, plat.alias("_plat"), plng.alias("_plng")).withColumn("L", F.explode(block_levels))
-    pl = pl.withColumns({"_prow": _row(F.col("_plat"), F.col("L")), "_pcol": _col(F.col("_plng"), F.col("L"))})
-    pl = pl.withColumn("_o", F.explode(offsets)).select(
-        "point_id", *keys, "L", (F.col("_prow") + F.col("_o.dr")).alias("_row"),
-        F.pmod(F.col("_pcol") + F.col("_o.dc"), n_cols(F.col("L"))).alias("_col"),
+    coarsest = 0 if radius_km is None else max(0, min(NEAREST_MAX_LEVEL, math.ceil(math.log2(2 * math.pi * EARTH_RADIUS_KM / radius_km))))
+    levels = F.explode(F.array(*[F.lit(level) for level in range(coarsest, NEAREST_MAX_LEVEL + 1)]))
+    cell_of, fine = [*keys, "L", "_row", "_col"], [*keys, "_frow", "_fcol"]
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("L", levels)
+        return rows.withColumns({"_row": _around(F.col("_frow"), F.col("L")), "_col": _around(F.col("_fcol"), F.col("L"))})
+
+    # Of candidates in one place only the first ``k`` can be among the nearest.
+    placed = candidates.filter(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull())
+    placed = page_per_key(placed, [*keys, "c_lat", "c_lng"], [F.col(tiebreak).asc()], k, rank="_copy").drop("_copy")
+    row, col = cell(F.col("c_lat"), F.col("c_lng"), NEAREST_MAX_LEVEL)
+    located = in_cells(placed.withColumns({"_frow": row, "_fcol": col})).drop("_frow", "_fcol")
+    counts = located.groupBy(*cell_of).agg(F.count("*").alias("n"))
+
+    # The finest cell with ``k`` candidates around each point.
+    row, col = cell(F.col("p_lat"), F.col("p_lng"), NEAREST_MAX_LEVEL)
+    points = points.select("point_id", "p_lat", "p_lng", *keys, row.alias("_frow"), col.alias("_fcol"))
+    full = counts.filter(F.col("n") >= k).select(*cell_of, F.col("L").alias("_full"))
+    tile = in_cells(points.select(*fine).distinct()).join(full, cell_of, "left")
+    tile = tile.groupBy(*fine).agg(F.coalesce(F.max("_full"), F.lit(coarsest)).alias("L"))
+    around = {"_row": _around(F.col("_frow"), F.col("L")), "_col": _around(F.col("_fcol"), F.col("L"))}
+
+    # What each tile's points can find.
+    tiles = tile.withColumns(around).select(*cell_of).distinct()
+    lat, lng, reach = _tile_reach(distance, radius_km)
+    tiles = tiles.select(*keys, "L", F.struct("_row", "_col").alias("_tile"), lat.alias("_lat"), lng.alias("_lng"), reach.alias("_reach"))
+    tiles = tiles.withColumn("_cell", F.explode(cover(F.col("_lat"), F.col("_lng"), F.col("_reach"), F.col("L"))))
+    tiles = tiles.withColumns({"_row": F.col("_cell.row"), "_col": F.col("_cell.col")}).drop("_cell")
+    found = tiles.join(counts, cell_of).join(located, cell_of).filter(
+        distance(F.col("_lat"), F.col("_lng"), F.col("c_lat"), F.col("c_lng")) <= F.col("_reach")
     )
-    per_level = pl.join(counts, [*keys, "L", "_row", "_col"], "inner").groupBy("point_id", "L").agg(F.sum("n").alias("n"))
-    chosen = per_level.filter(F.col("n") >= k).groupBy("point_id").agg(F.max("L").alias("L"))
-
-    # Bound on the k-th distance: the farthest corner of the chosen 3x3 block (the whole sphere
-    # when no block holds k candidates).
-    p = points.join(chosen, "point_id", "left").withColumn("L", F.coalesce(F.col("L"), F.lit(0)))
-    d = cell_size(F.col("L"))
-    r, c = cell(F.col("p_lat"), F.col("p_lng"), F.col("L"))
-    lat0, lat1 = F.greatest((r - 1) * d - 90.0, F.lit(-90.0)), F.least((r + 2) * d - 90.0, F.lit(90.0))
-    lng0, lng1 = (c - 1) * d - 180.0, (c + 2) * d - 180.0
-    corners = [distance(F.col("p_lat"), F.col("p_lng"), a, o) for a in (lat0, lat1) for o in (lng0, lng1)]
-    whole = F.lit(math.pi * EARTH_RADIUS_KM)
-    bound = F.when(d * 3 >= 90.0, whole).otherwise(F.greatest(*corners) * 1.000001 + 1e-9)
-    p = p.withColumn("_bound", F.coalesce(bound, whole))
-
-    # One join for all levels: each point's cover at its chosen level against the candidates' cells.
-    pts = p.select("point_id", "p_lat", "p_lng", "_bound", "L", *keys,
-                   F.explode(cover(F.col("p_lat"), F.col("p_lng"), F.col("_bound"), F.col("L"))).alias("_cell"))
-    pts = pts.select("point_id", "p_lat", "p_lng", "_bound", *keys, "L", F.col("_cell.row").alias("_row"), F.col("_cell.col").alias("_col"))
-    found = pts.join(located, [*keys, "L", "_row", "_col"], "inner").drop("_row", "_col", "L")
-    found = found.withColumn("distance_km", distance(F.col("p_lat"), F.col("p_lng"), F.col("c_lat"), F.col("c_lng")))
-    found = found.filter(F.col("distance_km") <= F.col("_bound")).drop("_bound")
-    w = Window.partitionBy("point_id").orderBy(F.col("distance_km").asc(), F.col(tiebreak).asc())
-    return found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    fields = [c for c in candidates.columns if c not in keys]
+    part = F.pmod(F.xxhash64(tiebreak, "c_lat", "c_lng"), F.ceil(F.col("n") / LISTED))
+    lists = found.groupBy(*keys, "L", "_tile", part.alias("_part")).agg(F.collect_list(F.struct(*fields)).alias("_listed"))
+    lists = lists.select(
+        *keys, "L", F.col("_tile._row").alias("_row"), F.col("_tile._col").alias("_col"),
+        F.transform("_listed", lambda c: F.struct(*[c[f].alias(f) for f in fields], *_unit_vector(c["c_lat"], c["c_lng"]))).alias("_listed"),
+    )
+
+    points = points.join(tile, fine).withColumns(around).drop("_frow", "_fcol")
+    points = points.select("*", *[v.alias(f"_p{a}") for v, a in zip(_unit_vector(F.col("p_lat"), F.col("p_lng")), "xyz")])
+    near = points.join(lists, cell_of).select("point_id", "p_lat", "p_lng", *keys, F.explode(_closest(F.col("_listed"), k)).alias("_c"))
+    near = near.select("point_id", "p_lat", "p_lng", *keys, *[F.col(f"_c.{f}").alias(f) for f in fields])
+    near = near.withColumn("distance_km", distance(F.col("p_lat"), F.col("p_lng"), F.col("c_lat"), F.col("c_lng")))
+    if radius_km is not None:
+        near = near.filter(F.col("distance_km") <= radius_km)
+    return page_per_key(near, ["point_id"], [F.col("distance_km").asc(), F.col(tiebreak).asc()], k)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dastarkhan.functions.geo import cosine_law_km, haversine_km
-from dastarkhan.operators.geo_grid import nearest, within
+from dastarkhan.operators.geo_grid import nearest
 from dastarkhan.operators.letter_index import lookup, term_keys, text_keys
 from dastarkhan.operators.paging import page_per_key
 from dastarkhan.plans.views import attach_items, exists_in, people, with_items_only
@@ -41,11 +41,11 @@ def nearby_ready_orders(spark: SparkSession, source, radius_km: float = RADIUS_K
     o = t.food_orders.filter(
         (F.col("status") == "ready") & F.col("courier_id").isNull() & F.col("delivery_lat").isNotNull() & F.col("delivery_lng").isNotNull()
     ).select("id", "cook_id", F.col("delivery_lat").cast("double").alias("c_lat"), F.col("delivery_lng").cast("double").alias("c_lng"))
-    o = with_items_only(exists_in(o, t.app_users, "cook_id"), t.order_lines, t.dishes)
-    pairs = within(points, o, radius_km, haversine_km)
-    ranked = page_per_key(pairs, ["point_id"], [F.col("distance_km").asc(), F.col("id").asc()], limit)
-    ranked = ranked.join(people(t.app_users, "cook", ("name", "phone")), "cook_id", "inner")
-    ranked = attach_items(ranked, t, ("name", "quantity"))
+    o = materialize(with_items_only(exists_in(o, t.app_users, "cook_id"), t.order_lines, t.dishes), "ready-orders")
+    ranked = nearest(points, o, limit, haversine_km, "id", radius_km=radius_km)
+    # An order is found from many points; its cook and items are looked up once.
+    shown = o.select("id", "cook_id").distinct().join(people(t.app_users, "cook", ("name", "phone")), "cook_id", "inner")
+    ranked = ranked.join(attach_items(shown, t, ("name", "quantity")), ["id", "cook_id"], "inner")
     return ranked.select(
         "point_id", F.col("id").alias("order_id"), "distance_km", "cook_name", "cook_phone", "items", "rank"
     )

@@ -68,3 +68,19 @@ def test_grid_nearest_equals_brute_force(spark, k):
         if len(want[a]) < k:
             want[a].append((len(want[a]) + 1, b))
     assert {a: sorted(v) for a, v in got.items()} == want
+
+
+@pytest.mark.parametrize("k,radius", [(2, 30.0), (3, 500.0), (12, None)])
+def test_nearest_within_a_radius_and_in_crowded_cells(spark, monkeypatch, k, radius):
+    monkeypatch.setattr(geo_grid, "LISTED", 2)
+    p, c = _grid_case(spark)
+    # Five more candidates in the place of each: only the first of them can be shown.
+    c = c.unionByName(c.crossJoin(spark.range(1, 6)).selectExpr("id * 100 + cid AS cid", "c_lat", "c_lng"))
+    want = {}
+    for point, cid, distance in sorted(_brute(p, c), key=lambda x: (x[0], round(x[2], 6), x[1])):
+        if radius is None or distance <= radius:
+            want.setdefault(point, []).append(cid)
+    got = {}
+    for r in geo_grid.nearest(p, c, k, haversine_km, "cid", radius_km=radius).orderBy("point_id", "rank").collect():
+        got.setdefault(r.point_id, []).append(r.cid)
+    assert got == {point: found[:k] for point, found in want.items()}
