@@ -106,8 +106,7 @@ def nearest_dishes(spark: SparkSession, source, limit: int = PAGE) -> DataFrame:
     """Per client dish search with a position: the matching available dishes whose cooks are nearest.
 
     Dishes of cooks without a position have no distance and come last, by dish id. Dishes are found by letter
-    groups and categories, then each point looks for the nearest cooks who offer one. The first ``limit`` cooks, in the order
-    of distance and first dish, are sure to have the first ``limit`` dishes.
+    groups and categories, then each point looks for the nearest of those that its filter finds.
     """
     t = tables(spark, source)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -126,14 +125,8 @@ def nearest_dishes(spark: SparkSession, source, limit: int = PAGE) -> DataFrame:
     found = materialize(found.join(dishes.select("dish_id", "cook_id"), "dish_id").join(cooks, "cook_id"), "found-dishes")
     placed = F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()
 
-    # No page shows more than the first ``limit`` dishes of a cook.
-    menus = page_per_key(found.filter(placed), ["_f", "cook_id"], [F.col("dish_id").asc()], limit, rank="_pos")
-    menus = menus.groupBy("_f", "cook_id", "c_lat", "c_lng").agg(F.sort_array(F.collect_list("dish_id")).alias("_dishes"))
-    menus = menus.withColumn("_first_dish", F.get("_dishes", F.lit(0)))
-    near = nearest(points.select("point_id", "p_lat", "p_lng", "_f"), menus, limit, cosine_law_km, "_first_dish", keys=("_f",))
-    near = near.select("point_id", "cook_id", "distance_km", F.explode("_dishes").alias("dish_id"))
-    located = page_per_key(near, ["point_id"], [F.col("distance_km").asc(), F.col("dish_id").asc()], limit)
-    located = located.select("point_id", "dish_id", "cook_id", "distance_km", F.col("rank").cast("int").alias("rank"))
+    near = nearest(points.select("point_id", "p_lat", "p_lng", "_f"), found.filter(placed), limit, cosine_law_km, "dish_id", keys=("_f",))
+    located = near.select("point_id", "dish_id", "cook_id", "distance_km", F.col("rank").cast("int").alias("rank"))
 
     # Dishes without a cook position fill what is left of a page, by dish id.
     unplaced = page_per_key(found.filter(~placed), ["_f"], [F.col("dish_id").asc()], limit, rank="_pos")

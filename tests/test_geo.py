@@ -75,7 +75,8 @@ def test_nearest_within_a_radius_and_in_crowded_cells(spark, monkeypatch, k, rad
     monkeypatch.setattr(geo_grid, "LISTED", 2)
     p, c = _grid_case(spark)
     # Five more candidates in the place of each: only the first of them can be shown.
-    c = c.unionByName(c.crossJoin(spark.range(1, 6)).selectExpr("id * 100 + cid AS cid", "c_lat", "c_lng"))
+    rows = [(copy * 100 + cid, lat, lng) for cid, lat, lng in c.collect() for copy in range(6)]
+    c = spark.createDataFrame(rows, c.schema).coalesce(1)
     want = {}
     for point, cid, distance in sorted(_brute(p, c), key=lambda x: (x[0], round(x[2], 6), x[1])):
         if radius is None or distance <= radius:
