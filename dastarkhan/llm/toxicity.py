@@ -38,7 +38,9 @@ LEAST_WEIGHT = 0.02
 LEAST_SIMILARITY = 0.05
 #: Words this similar to a toxic landmark may hide it behind an inserted letter.
 LEAST_DISGUISED = 0.1
-CACHED_WORDS, TEXTS_AT_ONCE = 150_000, 128
+CACHED_WORDS = 150_000
+#: Texts whose words are held at once: idle workers keep the most memory that they ever took.
+TEXTS_AT_ONCE = 16
 
 _ENDS = re.compile(r"(?<=[.!?…])\s|\n")
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")

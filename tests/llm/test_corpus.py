@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -113,6 +114,18 @@ def test_capitals_with_combining_marks_keep_their_ids():
     assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_toxicity_holds_the_words_of_few_texts():
+    texts = [" ".join(f"word{i}" for i in range(2000))] * 128
+    model = toxicity.ToxicityModel(toxicity.WordKernel(["awful", "dreadful"]), np.ones(2, np.float32), 1.0, 0.0)
+    margins = model.margins()
+    margins(texts[:1])
+    tracemalloc.start()
+    margins(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, target = tokens.tokenizer_path(), str(tmp_path / "tokens")
     token_files.write_token_files(documents, target, path)
