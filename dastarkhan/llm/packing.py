@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dastarkhan.llm.tables import stored, texts_by_id
-from dastarkhan.llm.tokens import encoder
+from dastarkhan.llm.tables import stored
+from dastarkhan.llm.tokens import blocks, encoder, id_bytes
 
 LEVELS = 128
 #: Weight of the shortest level in the fit; short documents fill gaps easily, so missing them costs little.
@@ -171,23 +172,35 @@ def plan(histogram: dict[int, int], size: int) -> pd.DataFrame:
 def _pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Tokenized pieces with the writing task and the piece's rank among that task's pieces of its length."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer).encode
         task = TaskContext.get().partitionId()
-        seen: dict[int, int] = defaultdict(int)
-        for frame in frames:
-            for at in range(0, len(frame), 1000):
-                rows = []
-                for doc_id, text in zip(frame["doc_id"][at : at + 1000], frame["text"][at : at + 1000]):
-                    ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), size)):
-                        part = ids[start : start + size]
-                        rows.append((doc_id, piece, start, len(part), part.tobytes(), task, seen[len(part)]))
-                        seen[len(part)] += 1
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
-
-    pieces = texts_by_id(documents).mapInPandas(run, "doc_id string, piece int, start long, length int, ids binary, task int, nth long")
-    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
+        seen = np.zeros(size + 1, np.int64)
+        for block in blocks(batches):
+            ids, ends = encode(block.column("text"), end_id)
+            tokens = np.diff(ends, prepend=0)
+            pieces = -(-tokens // size)
+            owner = np.repeat(np.arange(len(tokens)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(size, tokens[owner] - piece * size)
+            order = np.argsort(length, kind="stable")
+            counts = np.bincount(length, minlength=size + 1)
+            nth = np.empty_like(length)
+            nth[order] = np.arange(len(length)) + np.repeat(seen - np.cumsum(counts) + counts, counts)
+            seen += counts
+            columns = {
+                "doc_id": block.column("doc_id").take(pa.array(owner)),
+                "piece": piece.astype(np.int32),
+                "start": piece * size,
+                "length": length.astype(np.int32),
+                "ids": id_bytes(ids, np.cumsum(length)),
+                "task": np.full(len(owner), task, np.int32),
+                "nth": nth,
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(run, "doc_id long, piece int, start long, length int, ids binary, task int, nth long")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1) -> DataFrame:

@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -114,6 +115,21 @@ def test_capitals_with_combining_marks_keep_their_ids():
     assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_keep_their_ids():
+    # Made-up texts: contractions, names of special tokens, NUL characters, digits, marks and combining marks.
+    texts = ["It's don't x'something 'TIS a'b", None, "<|endoftext|>Hi <|ENDOFTEXT|>", "", "\x00 a\x00b c", "12ab3,4 (word) word%%", "H\u0331 T,", " \n", "\u00c9t\u00e9,\tfin."]
+    encode = tokens.TextEncoder(tokens.tokenizer_path())
+    ids, ends = encode.encode(pa.array(texts), 2)
+    found = [part.tolist() for part in np.split(ids, ends[:-1])]
+    assert found == [[*encode.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encode = tokens.TextEncoder(tokens.tokenizer_path())
+    encode("word Word, word. word! word?! word%% word; word")
+    assert sorted(encode.words.to_pylist()) == ["!", "%%", ",", ".", ";", "?!", "word"]
+
+
 def test_toxicity_holds_the_words_of_few_texts():
     texts = [" ".join(f"word{i}" for i in range(2000))] * 128
     model = toxicity.ToxicityModel(toxicity.WordKernel(["awful", "dreadful"]), np.ones(2, np.float32), 1.0, 0.0)
