@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dastarkhan.llm.tables import shuffle_partitions, texts_by_id
-from dastarkhan.llm.tokens import encoder
+from dastarkhan.llm.tables import shuffle_partitions
+from dastarkhan.llm.tokens import blocks, encoder, id_bytes
 
 #: Tokens after which a shard is closed at the next document's end.
 SHARD_TOKENS = 2_000_000
@@ -25,6 +25,11 @@ _WORD, _STEP = 64, 512
 FILE_SCHEMA = "part int, shard int, n_tokens long, doc_ids array<long>, ends array<long>, zeros array<long>, planes array<binary>"
 
 
+def _narrow(bits: int) -> type:
+    """The smaller of two types that hold ids of so many bits: half the memory moves for usual vocabularies."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """``n`` tokens as bit planes, the highest bit first; ``zeros`` counts each plane's zeros."""
 
@@ -36,8 +41,10 @@ class WaveletMatrix:
     @classmethod
     def of(cls, tokens: np.ndarray) -> WaveletMatrix:
         zeros, planes = [], []
-        for bit in reversed(range(max(1, int(tokens.max()).bit_length()) if len(tokens) else 1)):
-            ones = (tokens >> np.uint32(bit) & np.uint32(1)).astype(bool)
+        bits = max(1, int(tokens.max()).bit_length()) if len(tokens) else 1
+        tokens = tokens.astype(_narrow(bits))
+        for bit in reversed(range(bits)):
+            ones = (tokens & tokens.dtype.type(1 << bit)).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes.append(np.pad(packed, (0, -len(packed) % (_STEP // 8))).tobytes())
             zeros.append(len(tokens) - int(np.count_nonzero(ones)))
@@ -49,14 +56,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All tokens in order, from the lowest plane up."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, _narrow(len(self.words)))
         for plane in reversed(range(len(self.words))):
             ones, z = self.bits(plane), self.zeros[plane]
             above = np.empty_like(out)
             above[~ones] = out[:z]
-            above[ones] = out[z:] | np.uint32(1 << (len(self.words) - 1 - plane))
+            above[ones] = out[z:] | out.dtype.type(1 << (len(self.words) - 1 - plane))
             out = above
-        return out
+        return out.astype(np.uint32)
 
     def rank(self, plane: int, at: np.ndarray) -> np.ndarray:
         """Ones of a plane before each position."""
@@ -116,32 +123,39 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     one id stand in the order of their texts.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = encoder(tokenizer), TaskContext.get().partitionId()
-        held: list[np.ndarray] = []
-        ids: list[int | None] = []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         shard = size = 0
 
-        def close() -> pd.DataFrame:
-            matrix = WaveletMatrix.of(np.concatenate(held))
-            ends = np.cumsum([len(t) for t in held])
-            row = (part, shard, matrix.n, list(ids), ends, matrix.zeros, [w.tobytes() for w in matrix.words])
-            return pd.DataFrame([row], columns=["part", "shard", "n_tokens", "doc_ids", "ends", "zeros", "planes"])
-
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                held.append(np.append(encode(text), np.uint32(end_id)))
-                ids.append(doc_id and int(doc_id))
-                size += len(held[-1])
+        def close() -> pa.RecordBatch:
+            matrix = WaveletMatrix.of(np.concatenate([ids for _, ids, _ in held]))
+            ends = np.cumsum(np.concatenate([np.diff(ends, prepend=0) for *_, ends in held]))
+            doc_ids = pa.concat_arrays([d for d, *_ in held])
+            lists = [pa.array([x], t) for x, t in ((matrix.zeros, pa.list_(pa.int64())), ([w.tobytes() for w in matrix.words], pa.list_(pa.binary())))]
+            whole = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (doc_ids, pa.array(ends))]
+            numbers = [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([matrix.n], pa.int64())]
+            return pa.RecordBatch.from_arrays([*numbers, *whole, *lists], ["part", "shard", "n_tokens", "doc_ids", "ends", "zeros", "planes"])
+
+        for block in blocks(batches):
+            ids, ends = encode(block.column("text"), end_id)
+            doc_ids, at = block.column("doc_id"), 0
+            while at < len(ends):
+                # Up to the document that fills the shard.
+                start = int(ends[at - 1]) if at else 0
+                to = min(len(ends), int(np.searchsorted(ends, start + SHARD_TOKENS - size)) + 1)
+                held.append((doc_ids[at:to], ids[start : ends[to - 1]], ends[at:to] - start))
+                size += int(ends[to - 1]) - start
+                at = to
                 if size >= SHARD_TOKENS:
                     yield close()
-                    held, ids, shard, size = [], [], shard + 1, 0
+                    held, shard, size = [], shard + 1, 0
         if held:
             yield close()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.repartitionByRange(shuffle_partitions(documents.sparkSession), "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
-    texts_by_id(rows).mapInPandas(run, FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
+    rows.mapInArrow(run, FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -151,23 +165,28 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                tokens = WaveletMatrix(row.n_tokens, row.zeros, row.planes).tokens().astype("<u4")
-                ends = np.asarray(row.ends)
-                starts = np.concatenate(([0], ends[:-1]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                part, shard, n, doc_ids, ends, zeros, planes = (c[row] for c in batch.columns)
+                tokens = WaveletMatrix(n.as_py(), zeros.as_py(), [p.as_buffer() for p in planes.values]).tokens()
+                ends = ends.values.to_numpy()
                 for at in range(0, len(ends), 1000):
-                    cut = slice(at, at + 1000)
-                    found = [tokens[a:b].tobytes() for a, b in zip(starts[cut], ends[cut])]
-                    yield pd.DataFrame({"part": row.part, "shard": row.shard, "doc_id": row.doc_ids[cut], "begin": starts[cut], "tokens": found})
+                    cut, start = ends[at : at + 1000], ends[at - 1] if at else 0
+                    columns = {
+                        "part": np.full(len(cut), part.as_py(), np.int32),
+                        "shard": np.full(len(cut), shard.as_py(), np.int32),
+                        "doc_id": doc_ids.values[at : at + 1000],
+                        "begin": np.append(start, cut[:-1]),
+                        "tokens": id_bytes(tokens[start : cut[-1]], cut - start),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
 
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_part"))
     inner = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = files.select("part", "shard", F.coalesce(F.sum("n_tokens").over(inner), F.lit(0)).alias("before_shard")).join(parts, "part")
-    named = files.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
-    read = named.mapInPandas(run, "part int, shard int, doc_id string, begin long, tokens binary")
+    read = files.mapInArrow(run, "part int, shard int, doc_id long, begin long, tokens binary")
     start = F.col("before_part") + F.col("before_shard") + F.col("begin")
-    return read.join(shards, ["part", "shard"]).select(F.col("doc_id").cast("long").alias("doc_id"), start.alias("start"), "tokens")
+    return read.join(shards, ["part", "shard"]).select("doc_id", start.alias("start"), "tokens")

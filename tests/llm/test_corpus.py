@@ -130,6 +130,13 @@ def test_a_word_is_encoded_once_whatever_mark_follows():
     assert sorted(encode.words.to_pylist()) == ["!", "%%", ",", ".", ";", "?!", "word"]
 
 
+def test_a_shard_ends_with_the_document_that_fills_it(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(i, "a b c") for i in range(7)], "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 10)
+    token_files.write_token_files(rows, str(tmp_path / "ids"), tokens.tokenizer_path())
+    assert [r.start for r in token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()] == list(range(0, 28, 4))
+
+
 def test_toxicity_holds_the_words_of_few_texts():
     texts = [" ".join(f"word{i}" for i in range(2000))] * 128
     model = toxicity.ToxicityModel(toxicity.WordKernel(["awful", "dreadful"]), np.ones(2, np.float32), 1.0, 0.0)
