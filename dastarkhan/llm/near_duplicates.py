@@ -99,11 +99,11 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     Rows of one ``a`` follow its own text in a sorted partition, so a task holds one set at a
     time; an ``a`` with many partners is spread over several parts.
     """
+    pairs = stored(pairs, "pairs")
     counts = pairs.groupBy("a").agg(F.count("*").alias("n"))
     dealt = pairs.join(counts, "a").withColumn("part", F.pmod(F.hash("b"), F.ceil(F.col("n") / 64).cast("int")))
-    wanted = dealt.select("a", "part", F.col("b").alias("doc_id"), F.lit(1).alias("side")).union(
-        dealt.select("a", "part", F.col("a").alias("doc_id"), F.lit(0).alias("side")).distinct()
-    )
+    sides = F.array(*[F.struct(F.col(name).alias("doc_id"), F.lit(side).alias("side")) for side, name in enumerate("ab")])
+    wanted = dealt.select("a", "part", F.inline(sides)).distinct()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own: list[np.ndarray] = []
@@ -169,16 +169,16 @@ def _open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
         )
     )
     rows = known.join(sizes, "key")
-    base = rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))).withColumn(
-        "j", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    )
-    query = (
-        rows.filter("component <> main")
-        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("i", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("query_blocks")).cast("int"))
-    )
-    columns = ["key", "i", "j", "doc_id", "component", "bits", "bands"]
-    return base.select(*columns, F.lit(False).alias("query")).union(query.select(*columns, F.lit(True).alias("query")))
+    i = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("query_blocks")).cast("int")
+    j = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+
+    def block(i: Column, j: Column, query: bool) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), F.lit(query).alias("query"))
+
+    base = F.transform(F.sequence(F.lit(0), F.col("query_blocks") - 1), lambda each: block(each, j, False))
+    query = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda each: block(i, each, True))
+    places = F.when(F.col("component") == F.col("main"), base).otherwise(F.concat(base, query))
+    return rows.select("key", "doc_id", "component", "bits", "bands", F.inline(places))
 
 
 def _close(group: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -277,13 +277,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     candidates = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
 
     least = least_estimate(percent / 100)
-    links = stored(_confirm(_first_pairs(members, least), candidates, percent), "confirmed")
-    components = connected_components(links)
-    links = links.union(stored(_confirm(_closest_pairs(_open_blocks(members, components), least), candidates, percent), "confirmed"))
-    components = connected_components(links)
+    components = connected_components(_confirm(_first_pairs(members, least), candidates, percent))
+    # Later links join whole components, so the search goes on from these.
+    links = _confirm(_closest_pairs(_open_blocks(members, components), least), candidates, percent)
+    components = connected_components(components.toDF("a", "b").union(links))
     more = stored(_remaining_links(_open_blocks(members, components), candidates, least, percent), "confirmed")
     if not more.isEmpty():
-        components = connected_components(links.union(more))
+        components = connected_components(components.toDF("a", "b").union(more))
 
     out = features.select("doc_id", "n_shingles").join(twins, "doc_id", "left")
     out = out.join(components.withColumnRenamed("id", "twin"), "twin", "left")

@@ -41,6 +41,8 @@ LEAST_DISGUISED = 0.1
 CACHED_WORDS = 150_000
 #: Texts whose words are held at once: idle workers keep the most memory that they ever took.
 TEXTS_AT_ONCE = 16
+#: Words compared with the landmarks at once in training.
+WORDS_AT_ONCE = 2000
 
 _ENDS = re.compile(r"(?<=[.!?…])\s|\n")
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -112,7 +114,9 @@ class WordKernel:
             cell = owner[hit] * np.int64(len(self.landmarks)) + self.owner[entry]
             sums = np.bincount(cell, weight[hit] * self.weight[entry], len(part) * len(self.landmarks))
             out[at : at + len(part)] = sums.reshape(len(part), -1) / norm[:, None]
-        return out * out * out
+        cubed = out * out
+        cubed *= out
+        return cubed
 
 
 @dataclass
@@ -207,12 +211,13 @@ def fit(texts: list[str | None], labels: list[int]) -> ToxicityModel:
 
     # Words that resemble no landmark share the first, empty row.
     row, rows = np.zeros(len(words), np.int64), [np.zeros((1, len(kernel.landmarks)), np.float32)]
-    for at in range(0, len(words), 20_000):
-        part = kernel(words[at : at + 20_000])
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        part = kernel(words[at : at + WORDS_AT_ONCE])
         near = np.flatnonzero(part.max(axis=1) >= LEAST_SIMILARITY)
         row[at + near] = sum(map(len, rows)) + np.arange(len(near))
         rows.append(part[near])
     similar, flat = np.concatenate(rows), row[flat]
+    rows.clear()
 
     values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
     nystroem = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T

@@ -35,6 +35,18 @@ def documents(spark):
     return spark.createDataFrame(full, SCHEMA).cache()
 
 
+def test_open_blocks_pair_each_query_once_and_keep_the_plan_small(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    members = spark.range(30).selectExpr("id as doc_id", "id % 2 as key", "array(id) as bits", "array(id) as bands")
+    components = spark.range(30).selectExpr("id", "if(id < 12, id % 2, id) as component")
+    blocks = near_duplicates._open_blocks(members, components)
+    rows = blocks.collect()
+    met = Counter((q.doc_id, r.doc_id) for q in rows if q.query for r in rows if not r.query and (q.key, q.i, q.j) == (r.key, r.i, r.j))
+    assert met == Counter((q, r) for q in range(12, 30) for r in range(30) if q % 2 == r % 2)
+    # Once for the sizes of the buckets and once for the rows: the driver holds every copy of a branch.
+    assert blocks._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 4
+
+
 def test_near_duplicates_match_brute_force(documents):
     sets = {}
     for r in documents.filter("doc_id is not null").collect():
